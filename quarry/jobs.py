@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import analytics, reports
+from quarry.plans import analytics, quality, reports
 from quarry.plans.star import Star
 
 
@@ -138,3 +138,92 @@ def report_customers(spark: SparkSession, folder: str) -> DataFrame:
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     return reports.report_products(star.fact_sales, star.dim_products, star.as_of)
+
+
+# Data quality ---------------------------------------------------------------
+
+
+def check_customer_id_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_customer_id_keys(_star(spark, folder).silver["crm_cust_info"])
+
+
+def check_product_id_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_product_id_keys(_star(spark, folder).silver["crm_prd_info"])
+
+
+def check_unwanted_spaces(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    tables = dict(star.silver, erp_px_cat_g1v2=star.bronze["erp_px_cat_g1v2"])
+    return quality.check_unwanted_spaces(tables)
+
+
+def check_negative_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_negative_cost(_star(spark, folder).silver["crm_prd_info"])
+
+
+def check_product_line_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_product_line_codes(_star(spark, folder).bronze["crm_prd_info"])
+
+
+def check_product_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_product_dates(_star(spark, folder).silver["crm_prd_info"])
+
+
+def check_sales_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sales_dates(_star(spark, folder).silver["crm_sales_details"])
+
+
+def check_sales_identity(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sales_identity(_star(spark, folder).silver["crm_sales_details"])
+
+
+def check_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder).silver
+    return quality.check_orphans(s["crm_sales_details"], s["crm_prd_info"], s["crm_cust_info"], s["erp_loc_a101"])
+
+
+def check_unused_categories(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return quality.check_unused_categories(star.bronze["erp_px_cat_g1v2"], star.silver["crm_prd_info"])
+
+
+def check_key_prefix(spark: SparkSession, folder: str) -> DataFrame:
+    s = _star(spark, folder).silver
+    return quality.check_key_prefix(s["erp_cust_az12"], s["crm_cust_info"])
+
+
+def check_birthdate_range(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return quality.check_birthdate_range(star.silver["erp_cust_az12"], star.as_of)
+
+
+def check_gold_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return quality.check_gold_unique_keys(star.dim_customers, star.dim_products)
+
+
+def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return quality.check_star_integrity(star.fact_sales, star.dim_customers, star.dim_products)
+
+
+def check_customer_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_customer_fanout(_star(spark, folder).dim_customers)
+
+
+def check_key_parts(spark: SparkSession, folder: str) -> DataFrame:
+    b = _star(spark, folder).bronze
+    return quality.check_key_parts(b["crm_prd_info"], b["erp_px_cat_g1v2"], b["crm_sales_details"])
+
+
+def profile_domains(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    tables = dict(star.silver, erp_px_cat_g1v2=star.bronze["erp_px_cat_g1v2"])
+    return quality.profile_domains(tables)
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return quality.quality_suite(
+        star.bronze, star.silver, star.fact_sales, star.dim_customers, star.dim_products, star.as_of
+    )
