@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from quarry.functions.keys import as_column
 
 
+def _int_part(c: Column, divisor: int, modulus: int | None = None) -> Column:
+    part = F.floor(c / divisor).cast("int")
+    return part if modulus is None else part % modulus
+
+
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The DATE for year, month and day numbers, or NULL when they name no real day.
+
+    Checked with arithmetic (month 1 to 12, day within the month's length), so
+    no text parsing happens per row.
+    """
+    in_range = year.between(1, 9999) & month.between(1, 12)
+    first = F.make_date(year, month, F.lit(1))
+    real_day = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(in_range, F.when(real_day, F.date_add(first, day - 1)))
+
+
 def parse_int_date(c: str | Column) -> Column:
     """An integer written ``yyyymmdd`` as a DATE.
 
@@ -17,7 +34,17 @@ def parse_int_date(c: str | Column) -> Column:
     """
     c = as_column(c)
     eight_digits = (c >= 10_000_000) & (c <= 99_999_999)
-    return F.when(eight_digits, F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    return F.when(eight_digits, calendar_date(_int_part(c, 10_000), _int_part(c, 100, 100), c % 100))
+
+
+def parse_iso_date(c: str | Column) -> Column:
+    """Text written ``yyyy-mm-dd`` as a DATE; anything else, or no real day, gives NULL."""
+    c = as_column(c)
+    shaped = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    year = F.substr(c, F.lit(1), F.lit(4)).cast("int")
+    month = F.substr(c, F.lit(6), F.lit(2)).cast("int")
+    day = F.substr(c, F.lit(9), F.lit(2)).cast("int")
+    return F.when(shaped, calendar_date(year, month, day))
 
 
 def month_boundaries(start: str | Column, end: str | Column) -> Column:

@@ -18,6 +18,11 @@ def _star(spark: SparkSession, folder: str) -> Star:
     return Star.from_folder(spark, folder)
 
 
+def _checked_tables(star: Star, columns: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """Silver tables for the listed names, except the category lookup, which is checked as delivered."""
+    return {t: star.bronze[t] if t == "erp_px_cat_g1v2" else star.silver[t] for t in columns}
+
+
 # Silver layer ---------------------------------------------------------------
 
 
@@ -93,12 +98,12 @@ def running_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_year_performance(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return analytics.product_year_performance(star.fact_sales, star.dim_products)
+    return analytics.product_year_performance(star.fact_sales, star.dim_products, star.products_fit_broadcast)
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return analytics.category_share(star.fact_sales, star.dim_products)
+    return analytics.category_share(star.fact_sales, star.dim_products, star.products_fit_broadcast)
 
 
 def product_cost_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +116,12 @@ def customer_segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return analytics.sales_by_category_month(star.fact_sales, star.dim_products)
+    return analytics.sales_by_category_month(star.fact_sales, star.dim_products, star.products_fit_broadcast)
 
 
 def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return analytics.sales_by_country_year(star.fact_sales, star.dim_customers)
+    return analytics.sales_by_country_year(star.fact_sales, star.dim_customers, star.customers_fit_broadcast)
 
 
 def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,12 +137,12 @@ def approx_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_customers(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return reports.report_customers(star.fact_sales, star.dim_customers, star.as_of)
+    return reports.report_customers(star.fact_sales, star.dim_customers, star.as_of, star.customers_fit_broadcast)
 
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return reports.report_products(star.fact_sales, star.dim_products, star.as_of)
+    return reports.report_products(star.fact_sales, star.dim_products, star.as_of, star.products_fit_broadcast)
 
 
 # Data quality ---------------------------------------------------------------
@@ -153,8 +158,7 @@ def check_product_id_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unwanted_spaces(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    tables = dict(star.silver, erp_px_cat_g1v2=star.bronze["erp_px_cat_g1v2"])
-    return quality.check_unwanted_spaces(tables)
+    return quality.check_unwanted_spaces(_checked_tables(star, quality.TRIMMED_COLUMNS))
 
 
 def check_negative_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +208,9 @@ def check_gold_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    return quality.check_star_integrity(star.fact_sales, star.dim_customers, star.dim_products)
+    return quality.check_star_integrity(
+        star.fact_sales, star.dim_customers, star.dim_products, star.customers_fit_broadcast, star.products_fit_broadcast
+    )
 
 
 def check_customer_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,12 +224,18 @@ def check_key_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_domains(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
-    tables = dict(star.silver, erp_px_cat_g1v2=star.bronze["erp_px_cat_g1v2"])
-    return quality.profile_domains(tables)
+    return quality.profile_domains(_checked_tables(star, quality.PROFILED_COLUMNS))
 
 
 def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     return quality.quality_suite(
-        star.bronze, star.silver, star.fact_sales, star.dim_customers, star.dim_products, star.as_of
+        star.bronze,
+        star.silver,
+        star.fact_sales,
+        star.dim_customers,
+        star.dim_products,
+        star.as_of,
+        star.customers_fit_broadcast,
+        star.products_fit_broadcast,
     )

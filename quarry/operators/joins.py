@@ -30,10 +30,17 @@ def left_join_small(
     big: DataFrame,
     small: DataFrame,
     on: str | list[str] | Column,
+    broadcast: bool | None = None,
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Left join of a large table to a table that is usually small."""
-    return big.join(sized_broadcast(small, max_rows), on, "left")
+    """Left join of a large table to a table that is usually small.
+
+    ``broadcast`` is the caller's earlier size check; when it is None the
+    size of ``small`` is checked here.
+    """
+    if broadcast is None:
+        broadcast = fits_broadcast(small, max_rows)
+    return big.join(F.broadcast(small) if broadcast else small, on, "left")
 
 
 def missing_parents(

@@ -9,16 +9,16 @@ a single task.  ``number_rows`` gives the same numbers with a range shuffle:
    and their position in it.  The tagged rows are checkpointed to shared
    storage, so every later step (and every retry after a lost executor) sees
    the same tags.
-3. Rows per partition are counted (one small row per partition), turned into
-   starting offsets by a running sum over that small table, and broadcast
-   back; a row's number is its partition's offset plus its position.
+3. Rows per partition are counted (one number per partition) and turned
+   into starting offsets; a row's number is its partition's offset plus its
+   position.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import reliable_checkpoint
@@ -48,7 +48,10 @@ def number_rows(
     """``df`` with a column ``name`` holding 1 to N in the order ``order``.
 
     ``order`` holds column names (ascending, NULLs first) or sort expressions.
-    Ties are broken by the remaining columns.  The result is checkpointed.
+    Ties are broken by the remaining columns.  The tagged rows are
+    checkpointed; the per-partition counts (one number per partition, so
+    bounded by the partition count) are brought to the driver and added back
+    as literals, so later uses of the result are a plain projection.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -58,11 +61,11 @@ def number_rows(
     part = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
     tagged = reliable_checkpoint(ranged.select("*", part.alias(_PART), position.alias(_POS)))
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__rows"))
-    # One row per partition: a global running sum over it is cheap.
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
-    numbered = tagged.join(F.broadcast(offsets), _PART)
-    key = (F.col("__offset") + F.col(_POS) + 1).alias(name)
-    return numbered.select(*df.columns, key)
-
+    sizes = dict(tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]).cast("array<bigint>"), F.col(_PART) + 1)
+    key = (offset + F.col(_POS) + 1).alias(name)
+    return tagged.select(*df.columns, key)

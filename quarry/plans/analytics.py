@@ -116,13 +116,15 @@ def running_sales_by_year(fact: DataFrame) -> DataFrame:
     return _running(fact, F.trunc("order_date", "year"), "order_date_year", "running_total")
 
 
-def _with_product(fact: DataFrame, products: DataFrame, columns: list[str]) -> DataFrame:
-    return left_join_small(fact, products.select("product_key", *columns), "product_key")
+def _with_product(
+    fact: DataFrame, products: DataFrame, columns: list[str], broadcast: bool | None = None
+) -> DataFrame:
+    return left_join_small(fact, products.select("product_key", *columns), "product_key", broadcast)
 
 
-def product_year_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_year_performance(fact: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Each product name's yearly sales against its own average and its previous year."""
-    joined = _with_product(_dated(fact), products, ["product_name"])
+    joined = _with_product(_dated(fact), products, ["product_name"], broadcast)
     yearly = joined.groupBy(F.year("order_date").alias("order_year"), match_key("product_name").alias("__name")).agg(
         F.min("product_name").alias("product_name"), F.sum("sales_amount").alias("sales_by_year")
     )
@@ -192,9 +194,9 @@ def percent_label(part: Column, whole: Column) -> Column:
     return F.concat(F.regexp_replace(text, r"\.?0+$", ""), F.lit("%"))
 
 
-def category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
+def category_share(fact: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Each category's sales, the overall total and its share as a percentage label."""
-    joined = _with_product(fact, products, ["category"])
+    joined = _with_product(fact, products, ["category"], broadcast)
     per_category = joined.groupBy(match_key("category").alias("__cat")).agg(
         F.min("category").alias("category"), F.sum("sales_amount").alias("total_sales_amount")
     )
@@ -243,9 +245,9 @@ def customer_segment_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_category_month(fact: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Monthly sales, quantity and distinct customers split by product category."""
-    joined = _with_product(_dated(fact), products, ["category"])
+    joined = _with_product(_dated(fact), products, ["category"], broadcast)
     return (
         joined.groupBy(F.trunc("order_date", "month").alias("order_date_trunc_month"), match_key("category").alias("__cat"))
         .agg(
@@ -259,9 +261,9 @@ def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_by_country_year(fact: DataFrame, customers: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Yearly sales, distinct orders and distinct customers per customer country."""
-    joined = left_join_small(_dated(fact), customers.select("customer_key", "country"), "customer_key")
+    joined = left_join_small(_dated(fact), customers.select("customer_key", "country"), "customer_key", broadcast)
     return (
         joined.groupBy(F.year("order_date").alias("order_date_year"), "country")
         .agg(

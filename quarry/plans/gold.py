@@ -125,6 +125,8 @@ def fact_sales(
     sales: DataFrame,
     products: DataFrame,
     customers: DataFrame,
+    broadcast_products: bool | None = None,
+    broadcast_customers: bool | None = None,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Silver order lines with natural keys swapped for dimension keys.
@@ -137,8 +139,8 @@ def fact_sales(
     )
     customer_keys = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key")
     lines = sales.withColumn("__pk", match_key("sls_prd_key"))
-    with_product = left_join_small(lines, product_keys, "__pk", max_broadcast_rows)
-    with_customer = left_join_small(with_product, customer_keys, "sls_cust_id", max_broadcast_rows)
+    with_product = left_join_small(lines, product_keys, "__pk", broadcast_products, max_broadcast_rows)
+    with_customer = left_join_small(with_product, customer_keys, "sls_cust_id", broadcast_customers, max_broadcast_rows)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

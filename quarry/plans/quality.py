@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import AS_OF
 from quarry.functions.keys import match_key
-from quarry.operators.joins import missing_parents, sized_broadcast
+from quarry.operators.joins import left_join_small, missing_parents, sized_broadcast
 from quarry.plans.gold import with_gold
 from quarry.plans.silver import AS_OF_SQL, silver_ctes
 
@@ -171,11 +171,17 @@ def check_gold_unique_keys(customers: DataFrame, products: DataFrame) -> DataFra
     )
 
 
-def check_star_integrity(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def check_star_integrity(
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    broadcast_customers: bool | None = None,
+    broadcast_products: bool | None = None,
+) -> DataFrame:
     """Fact rows whose product or customer key finds no dimension row (NULL never matches)."""
-    p = sized_broadcast(products.select("product_key", F.lit(True).alias("__has_product")))
-    c = sized_broadcast(customers.select("customer_key", F.lit(True).alias("__has_customer")))
-    joined = fact.join(p, "product_key", "left").join(c, "customer_key", "left")
+    p = products.select("product_key", F.lit(True).alias("__has_product"))
+    c = customers.select("customer_key", F.lit(True).alias("__has_customer"))
+    joined = left_join_small(left_join_small(fact, p, "product_key", broadcast_products), c, "customer_key", broadcast_customers)
     return joined.filter(F.col("__has_product").isNull() | F.col("__has_customer").isNull()).select(
         "order_number", "product_key", "customer_key", "order_date", "sales_amount"
     )
@@ -283,13 +289,19 @@ def silver_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], as
     return _union(parts)
 
 
-def gold_checks(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def gold_checks(
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    broadcast_customers: bool | None = None,
+    broadcast_products: bool | None = None,
+) -> DataFrame:
     """``check_name`` per violating row for the checks that read gold."""
     parts = [
         check_gold_unique_keys(customers, products).select(
             F.concat(F.lit("check_gold_unique_keys:"), "dimension").alias("check_name")
         ),
-        check_star_integrity(fact, customers, products).select(F.lit("check_star_integrity").alias("check_name")),
+        check_star_integrity(fact, customers, products, broadcast_customers, broadcast_products).select(F.lit("check_star_integrity").alias("check_name")),
         check_customer_fanout(customers).select(F.lit("check_customer_fanout").alias("check_name")),
     ]
     return _union(parts)
@@ -324,9 +336,12 @@ def quality_suite(
     customers: DataFrame,
     products: DataFrame,
     as_of: dt.date = AS_OF,
+    broadcast_customers: bool | None = None,
+    broadcast_products: bool | None = None,
 ) -> DataFrame:
     """One violation count per check (and per checked column, relation or dimension)."""
-    violations = silver_checks(bronze, silver, as_of).unionByName(gold_checks(fact, customers, products))
+    gold = gold_checks(fact, customers, products, broadcast_customers, broadcast_products)
+    violations = silver_checks(bronze, silver, as_of).unionByName(gold)
     return violation_counts(violations, suite_check_names())
 
 

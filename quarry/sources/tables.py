@@ -11,6 +11,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when the files give it too few tasks.
+
+    A file with one large row group is read by one task, and every narrow
+    step after it runs in that task too.  When a scan yields fewer than half
+    as many partitions as the cluster has cores, it is redistributed round
+    robin (deterministically, as Spark sorts before such a shuffle).  Scans
+    of many files or row groups are left alone, so at scale this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, ``<folder>/<name>.parquet``, projected to its typed columns when known."""
     df = spark.read.parquet(table_path(folder, name))
@@ -20,6 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_large_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """As :func:`read_table`, spread over the cores when the files allow only a few tasks."""
+    return spread_narrow_scan(read_table(spark, folder, name))
+
+
 def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """All six CRM and ERP tables of a folder, keyed by table name."""
     return {name: read_table(spark, folder, name) for name in TABLES}
