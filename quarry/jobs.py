@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import analytics, quality, reports
+from quarry.plans import analytics, landing, quality, reports
 from quarry.plans.star import Star
+from quarry.sources.tables import read_large_table
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -239,3 +240,36 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
         star.customers_fit_broadcast,
         star.products_fit_broadcast,
     )
+
+
+# Landing files ----------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_large_table(spark, folder, "landing_lines")
+
+
+def ingest_landing_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest_landing_sales(_landing(spark, folder))
+
+
+def ingest_landing_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest_landing_customers(_landing(spark, folder))
+
+
+def quarantine_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.quarantine_landing_lines(_landing(spark, folder))
+
+
+def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_audit(_landing(spark, folder))
+
+
+def merge_landing_sales(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return landing.merge_landing_sales(star.bronze["crm_sales_details"], _landing(spark, folder))
+
+
+def merge_landing_customers(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return landing.merge_landing_customers(star.bronze["crm_cust_info"], _landing(spark, folder), star.load_ts)
