@@ -273,3 +273,41 @@ def merge_landing_sales(spark: SparkSession, folder: str) -> DataFrame:
 def merge_landing_customers(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder)
     return landing.merge_landing_customers(star.bronze["crm_cust_info"], _landing(spark, folder), star.load_ts)
+
+
+# Layer loads ----------------------------------------------------------------
+
+
+def _scratch_layout(spark: SparkSession, purpose: str):
+    from quarry.plans.warehouse import Layout
+    from quarry.session import run_folder
+
+    return Layout(run_folder(spark, purpose))
+
+
+def create_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Layers and twelve empty tables in a new warehouse folder; bronze typed as the given tables."""
+    from quarry.plans import warehouse
+    from quarry.schemas import TABLES
+    from quarry.sources.tables import read_table
+
+    bronze = {t: read_table(spark, folder, t).schema for t in TABLES}
+    return warehouse.create_layers(spark, _scratch_layout(spark, "layers"), reset=False, bronze=bronze)
+
+
+def load_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver reload into a new warehouse folder, the given tables standing for bronze."""
+    from quarry.config import LOAD_TS
+    from quarry.plans import warehouse
+
+    star = _star(spark, folder)
+    layout = _scratch_layout(spark, "silver")
+    return warehouse.load_silver(spark, star.bronze, layout, warehouse.run_id_for(LOAD_TS), star.as_of, star.load_ts)
+
+
+def build_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold objects published into a new warehouse folder; returns their row counts."""
+    from quarry.config import LOAD_TS
+    from quarry.plans import warehouse
+
+    return warehouse.build_gold(_star(spark, folder), _scratch_layout(spark, "gold"), warehouse.run_id_for(LOAD_TS))
