@@ -454,3 +454,28 @@ def incremental_refresh(
     gold_counts = build_gold(_published_star(spark, layout, as_of, load_ts), layout, run_id)
     rows += [("gold", r.object_name, r.row_count) for r in gold_counts.collect()]
     return _layer_counts(spark, rows)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating the row counts of published objects.
+
+
+def _count_sql(label_columns: str, statement: str) -> str:
+    return f"SELECT {label_columns}, count(*) AS row_count FROM ({statement})"
+
+
+def _build_gold_sql() -> str:
+    from quarry.plans.gold import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL
+    from quarry.plans.reports import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL
+
+    statements = {
+        "dim_customers": DIM_CUSTOMERS_SQL,
+        "dim_products": DIM_PRODUCTS_SQL,
+        "fact_sales": FACT_SALES_SQL,
+        "report_customers": REPORT_CUSTOMERS_SQL,
+        "report_products": REPORT_PRODUCTS_SQL,
+    }
+    return "\nUNION ALL\n".join(_count_sql(f"'{name}' AS object_name", sql) for name, sql in statements.items())
+
+
+BUILD_GOLD_SQL = _build_gold_sql()
