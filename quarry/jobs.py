@@ -311,3 +311,13 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.plans import warehouse
 
     return warehouse.build_gold(_star(spark, folder), _scratch_layout(spark, "gold"), warehouse.run_id_for(LOAD_TS))
+
+
+# Planning -------------------------------------------------------------------
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales forecast for the twelve months after the last month with sales."""
+    from quarry.plans import forecast
+
+    return forecast.monthly_sales_forecast(_star(spark, folder).fact_sales)
