@@ -15,8 +15,27 @@ from quarry.plans.star import Star
 from quarry.sources.tables import read_large_table
 
 
+# Stars built in this process, newest last: a later job over unchanged source
+# files reuses the numbered dimensions instead of building them again.
+_STARS: dict[tuple, Star] = {}
+_STARS_KEPT = 4
+
+
 def _star(spark: SparkSession, folder: str) -> Star:
-    return Star.from_folder(spark, folder)
+    from quarry.schemas import TABLES
+    from quarry.sources.files import fingerprint
+    from quarry.sources.tables import table_path
+
+    key = (
+        spark.sparkContext.applicationId,
+        folder,
+        tuple(fingerprint(spark, table_path(folder, t)) for t in TABLES),
+    )
+    star = _STARS.pop(key, None) or Star.from_folder(spark, folder)
+    _STARS[key] = star
+    while len(_STARS) > _STARS_KEPT:
+        _STARS.pop(next(iter(_STARS)))
+    return star
 
 
 def _checked_tables(star: Star, columns: dict[str, list[str]]) -> dict[str, DataFrame]:

@@ -10,9 +10,9 @@ into one violation count per check.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.config import AS_OF
@@ -47,6 +47,48 @@ LOWER_CASE_LINE_CODES = ["m", "r", "s", "t"]
 BIRTHDATE_MAX_YEARS = 110
 
 
+def has_outer_spaces(c: Column) -> Column:
+    """A non-NULL value that differs from itself with spaces removed at both ends."""
+    return c.isNotNull() & (c != F.trim(c))
+
+
+def negative_cost() -> Column:
+    return F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)
+
+
+def unclean_product_line() -> Column:
+    """Raw product lines that are lower-case codes, NULL, or start with a space."""
+    line = F.col("prd_line")
+    return F.coalesce(F.rtrim(line).isin(LOWER_CASE_LINE_CODES) | line.isNull() | line.startswith(" "), F.lit(True))
+
+
+def product_dates_out_of_order() -> Column:
+    return F.coalesce(F.col("prd_start_dt") > F.col("prd_end_dt"), F.lit(False))
+
+
+def sales_dates_out_of_order() -> Column:
+    o, s, d = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
+    return F.coalesce(o > s, F.lit(False)) | F.coalesce(o > d, F.lit(False)) | F.coalesce(s > d, F.lit(False))
+
+
+def sales_inconsistent() -> Column:
+    """Sales differing from quantity times price, a missing value, or non-positive sales or quantity."""
+    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    return (
+        s.isNull()
+        | q.isNull()
+        | p.isNull()
+        | (s.cast("long") != q.cast("long") * p.cast("long"))
+        | (s <= 0)
+        | (q <= 0)
+    )
+
+
+def birthdate_out_of_range(as_of: dt.date = AS_OF, max_years: int = 110) -> Column:
+    b, today = F.col("bdate"), F.lit(as_of)
+    return F.coalesce((b > today) | (b < F.add_months(today, -12 * max_years)), F.lit(False))
+
+
 def _melt(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """``(table_name, column_name, value)`` rows, one per row and listed column."""
     return df.select(*columns).unpivot([], list(columns), "column_name", "value").select(
@@ -77,45 +119,33 @@ def check_unwanted_spaces(tables: dict[str, DataFrame], columns: dict[str, list[
     melted = parts[0]
     for p in parts[1:]:
         melted = melted.unionByName(p)
-    return melted.filter(F.col("value").isNotNull() & (F.col("value") != F.trim("value")))
+    return melted.filter(has_outer_spaces(F.col("value")))
 
 
 def check_negative_cost(products: DataFrame) -> DataFrame:
-    return products.filter(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).select("prd_id", "prd_cost")
+    return products.filter(negative_cost()).select("prd_id", "prd_cost")
 
 
 def check_product_line_codes(bronze_products: DataFrame) -> DataFrame:
     """Raw product lines that are lower-case codes, NULL, or start with a space."""
-    line = F.col("prd_line")
-    bad = F.rtrim(line).isin(LOWER_CASE_LINE_CODES) | line.isNull() | line.startswith(" ")
-    return bronze_products.filter(bad).select("prd_id", "prd_line")
+    return bronze_products.filter(unclean_product_line()).select("prd_id", "prd_line")
 
 
 def check_product_dates(products: DataFrame) -> DataFrame:
-    return products.filter(F.col("prd_start_dt") > F.col("prd_end_dt")).select(
-        "prd_id", "prd_sls_key", "prd_start_dt", "prd_end_dt"
-    )
+    return products.filter(product_dates_out_of_order()).select("prd_id", "prd_sls_key", "prd_start_dt", "prd_end_dt")
 
 
 def check_sales_dates(sales: DataFrame) -> DataFrame:
-    o, s, d = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
-    bad = F.coalesce(o > s, F.lit(False)) | F.coalesce(o > d, F.lit(False)) | F.coalesce(s > d, F.lit(False))
-    return sales.filter(bad).select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt")
+    return sales.filter(sales_dates_out_of_order()).select(
+        "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_ship_dt", "sls_due_dt"
+    )
 
 
 def check_sales_identity(sales: DataFrame) -> DataFrame:
     """Lines still inconsistent after repair, ordered by sales, quantity, price."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    bad = (
-        s.isNull()
-        | q.isNull()
-        | p.isNull()
-        | (s.cast("long") != q.cast("long") * p.cast("long"))
-        | (s <= 0)
-        | (q <= 0)
-    )
     return (
-        sales.filter(bad)
+        sales.filter(sales_inconsistent())
         .select("sls_sales", "sls_quantity", "sls_price")
         .orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first())
     )
@@ -151,8 +181,7 @@ def check_key_prefix(demographics: DataFrame, customers: DataFrame, prefix: str
 def check_birthdate_range(
     demographics: DataFrame, as_of: dt.date = AS_OF, max_years: int = BIRTHDATE_MAX_YEARS
 ) -> DataFrame:
-    b, today = F.col("bdate"), F.lit(as_of)
-    return demographics.filter((b > today) | (b < F.add_months(today, -12 * max_years))).select("bdate")
+    return demographics.filter(birthdate_out_of_range(as_of, max_years)).select("bdate")
 
 
 def check_gold_unique_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -256,53 +285,80 @@ def suite_check_names() -> list[str]:
     return names
 
 
-def silver_checks(bronze: dict[str, DataFrame], silver: dict[str, DataFrame], as_of: dt.date = AS_OF) -> DataFrame:
-    """``check_name`` per violating row for the checks that read silver (and bronze lookups)."""
-    spaces_tables = {
-        "crm_cust_info": silver["crm_cust_info"],
-        "crm_prd_info": silver["crm_prd_info"],
-        "crm_sales_details": silver["crm_sales_details"],
-        "erp_px_cat_g1v2": bronze["erp_px_cat_g1v2"],
-    }
+def _row_check_counts(df: DataFrame, flags: list[tuple[str, Column]]) -> DataFrame:
+    """``(check_name, violations)`` for several row-level checks in one scan of ``df``.
+
+    The counts are a global aggregation, combined within each task, so the
+    scan yields one small row whatever the table's size.
+    """
+    counts = df.agg(*[F.count(F.when(pred, F.lit(1))).alias(f"c{i}") for i, (_, pred) in enumerate(flags)])
+    pairs = [F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").alias("violations")) for i, (name, _) in
+             enumerate(flags)]
+    return counts.select(F.explode(F.array(*pairs)).alias("p")).select("p.check_name", "p.violations")
+
 
-    def named(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check_name"))
+def _rows_of(df: DataFrame, name: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
+
+def _spaces_flags(table: str) -> list[tuple[str, Column]]:
+    return [(f"check_unwanted_spaces:{table}.{c}", has_outer_spaces(F.col(c))) for c in TRIMMED_COLUMNS[table]]
+
+
+def silver_check_counts(
+    bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Violation counts of the checks that read silver (and the bronze lookups).
+
+    Row-level checks of one table share a single scan of it; key and
+    referential checks are one aggregation or anti-join each.
+    """
+    orphans = check_orphans(
+        silver["crm_sales_details"], silver["crm_prd_info"], silver["crm_cust_info"], silver["erp_loc_a101"]
+    )
     parts = [
-        named(check_customer_id_keys(silver["crm_cust_info"]), "check_customer_id_keys"),
-        named(check_product_id_keys(silver["crm_prd_info"]), "check_product_id_keys"),
-        check_unwanted_spaces(spaces_tables).select(
-            F.concat(F.lit("check_unwanted_spaces:"), "table_name", F.lit("."), "column_name").alias("check_name")
+        _rows_of(check_customer_id_keys(silver["crm_cust_info"]), "check_customer_id_keys"),
+        _rows_of(check_product_id_keys(silver["crm_prd_info"]), "check_product_id_keys"),
+        _row_check_counts(silver["crm_cust_info"], _spaces_flags("crm_cust_info")),
+        _row_check_counts(
+            silver["crm_prd_info"],
+            _spaces_flags("crm_prd_info")
+            + [("check_negative_cost", negative_cost()), ("check_product_dates", product_dates_out_of_order())],
         ),
-        named(check_negative_cost(silver["crm_prd_info"]), "check_negative_cost"),
-        named(check_product_line_codes(bronze["crm_prd_info"]), "check_product_line_codes"),
-        named(check_product_dates(silver["crm_prd_info"]), "check_product_dates"),
-        named(check_sales_dates(silver["crm_sales_details"]), "check_sales_dates"),
-        named(check_sales_identity(silver["crm_sales_details"]), "check_sales_identity"),
-        check_orphans(
-            silver["crm_sales_details"], silver["crm_prd_info"], silver["crm_cust_info"], silver["erp_loc_a101"]
-        ).select(F.concat(F.lit("check_orphans:"), "relation").alias("check_name")),
-        named(check_unused_categories(bronze["erp_px_cat_g1v2"], silver["crm_prd_info"]), "check_unused_categories"),
-        named(check_key_prefix(silver["erp_cust_az12"], silver["crm_cust_info"]), "check_key_prefix"),
-        named(check_birthdate_range(silver["erp_cust_az12"], as_of), "check_birthdate_range"),
+        _row_check_counts(
+            silver["crm_sales_details"],
+            _spaces_flags("crm_sales_details")
+            + [("check_sales_dates", sales_dates_out_of_order()), ("check_sales_identity", sales_inconsistent())],
+        ),
+        _row_check_counts(bronze["erp_px_cat_g1v2"], _spaces_flags("erp_px_cat_g1v2")),
+        _row_check_counts(bronze["crm_prd_info"], [("check_product_line_codes", unclean_product_line())]),
+        _row_check_counts(silver["erp_cust_az12"], [("check_birthdate_range", birthdate_out_of_range(as_of))]),
+        orphans.groupBy(F.concat(F.lit("check_orphans:"), "relation").alias("check_name")).agg(
+            F.count(F.lit(1)).alias("violations")
+        ),
+        _rows_of(check_unused_categories(bronze["erp_px_cat_g1v2"], silver["crm_prd_info"]), "check_unused_categories"),
+        _rows_of(check_key_prefix(silver["erp_cust_az12"], silver["crm_cust_info"]), "check_key_prefix"),
     ]
     return _union(parts)
 
 
-def gold_checks(
+def gold_check_counts(
     fact: DataFrame,
     customers: DataFrame,
     products: DataFrame,
     broadcast_customers: bool | None = None,
     broadcast_products: bool | None = None,
 ) -> DataFrame:
-    """``check_name`` per violating row for the checks that read gold."""
+    """Violation counts of the checks that read gold."""
     parts = [
-        check_gold_unique_keys(customers, products).select(
-            F.concat(F.lit("check_gold_unique_keys:"), "dimension").alias("check_name")
+        check_gold_unique_keys(customers, products)
+        .groupBy(F.concat(F.lit("check_gold_unique_keys:"), "dimension").alias("check_name"))
+        .agg(F.count(F.lit(1)).alias("violations")),
+        _rows_of(
+            check_star_integrity(fact, customers, products, broadcast_customers, broadcast_products),
+            "check_star_integrity",
         ),
-        check_star_integrity(fact, customers, products, broadcast_customers, broadcast_products).select(F.lit("check_star_integrity").alias("check_name")),
-        check_customer_fanout(customers).select(F.lit("check_customer_fanout").alias("check_name")),
+        _rows_of(check_customer_fanout(customers), "check_customer_fanout"),
     ]
     return _union(parts)
 
@@ -314,24 +370,33 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def violation_counts(violations: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per name in ``names`` with its number of violating rows, zeros included."""
-    spark = violations.sparkSession
-    counted = violations.groupBy("check_name").agg(F.count(F.lit(1)).alias("violations"))
+def violation_counts(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per name in ``names`` with its violation count, zeros included."""
+    spark = counts.sparkSession
+    summed = counts.groupBy("check_name").agg(F.sum("violations").alias("violations"))
     # The list of check names is fixed by the suite, not by the data.
     catalogue = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "check_name string, __order int")
     return (
         F.broadcast(catalogue)
-        .join(counted, "check_name", "left")
+        .join(summed, "check_name", "left")
         .select("check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"), "__order")
         .orderBy("__order")
         .drop("__order")
     )
 
 
+def silver_check_names() -> list[str]:
+    return [n for n in suite_check_names() if n not in gold_check_names()]
+
+
+def gold_check_names() -> list[str]:
+    return ["check_gold_unique_keys:dim_customers", "check_gold_unique_keys:dim_products", "check_star_integrity",
+            "check_customer_fanout"]
+
+
 def quality_suite(
-    bronze: dict[str, DataFrame],
-    silver: dict[str, DataFrame],
+    bronze: Mapping[str, DataFrame],
+    silver: Mapping[str, DataFrame],
     fact: DataFrame,
     customers: DataFrame,
     products: DataFrame,
@@ -340,9 +405,8 @@ def quality_suite(
     broadcast_products: bool | None = None,
 ) -> DataFrame:
     """One violation count per check (and per checked column, relation or dimension)."""
-    gold = gold_checks(fact, customers, products, broadcast_customers, broadcast_products)
-    violations = silver_checks(bronze, silver, as_of).unionByName(gold)
-    return violation_counts(violations, suite_check_names())
+    gold = gold_check_counts(fact, customers, products, broadcast_customers, broadcast_products)
+    return violation_counts(silver_check_counts(bronze, silver, as_of).unionByName(gold), suite_check_names())
 
 
 # ---------------------------------------------------------------------------

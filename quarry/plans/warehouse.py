@@ -31,6 +31,8 @@ from quarry.plans.silver import build_silver
 from quarry.plans.star import Star
 from quarry.schemas import BRONZE, SILVER, TABLES
 from quarry.sources.delimited import parse_fields
+from quarry.sources.files import children as _children
+from quarry.sources.files import exists as _exists
 from quarry.sources.lines import read_lines
 
 LAYERS = ("bronze", "silver", "gold")
@@ -89,24 +91,6 @@ class Layout:
 # -- files -------------------------------------------------------------------
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def is_complete(spark: SparkSession, version_dir: str) -> bool:
     return _exists(spark, f"{version_dir}/_SUCCESS")
 
@@ -383,15 +367,14 @@ def refresh_warehouse(
     bronze = {t: read_current(spark, layout, "bronze", t) for t in TABLES}
     silver_audit = load_silver(spark, bronze, layout, run_id, as_of, load_ts)
     star = _published_star(spark, layout, as_of, load_ts)
-    names = quality.suite_check_names()
-    silver_names = [n for n in names if not n.startswith(("check_gold", "check_star", "check_customer_fanout"))]
-    silver_counts = quality.violation_counts(quality.silver_checks(star.bronze, star.silver, as_of), silver_names)
+    silver_counts = quality.violation_counts(
+        quality.silver_check_counts(star.bronze, star.silver, as_of), quality.silver_check_names()
+    )
     record_checks(silver_counts, layout, run_id, load_ts)
     gold_counts = build_gold(star, layout, run_id)
     gold_star = _gold_view(spark, layout)
-    gold_names = [n for n in names if n not in silver_names]
-    checks = quality.gold_checks(gold_star["fact_sales"], gold_star["dim_customers"], gold_star["dim_products"])
-    record_checks(quality.violation_counts(checks, gold_names), layout, run_id, load_ts)
+    checks = quality.gold_check_counts(gold_star["fact_sales"], gold_star["dim_customers"], gold_star["dim_products"])
+    record_checks(quality.violation_counts(checks, quality.gold_check_names()), layout, run_id, load_ts)
     rows = [("bronze", r.table_name, r.rows_loaded) for r in bronze_audit.collect()]
     rows += [("silver", r.table_name, r.rows_loaded) for r in silver_audit.collect()]
     rows += [("gold", r.object_name, r.row_count) for r in gold_counts.collect()]

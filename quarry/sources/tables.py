@@ -16,13 +16,14 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
     A file with one large row group is read by one task, and every narrow
     step after it runs in that task too.  When a scan yields fewer than half
-    as many partitions as the cluster has cores, it is redistributed round
-    robin (deterministically, as Spark sorts before such a shuffle).  Scans
-    of many files or row groups are left alone, so at scale this is a no-op.
+    as many partitions as the cluster has cores, it is redistributed by a
+    hash of all its columns: deterministic on retry, with no sort, and no
+    hot key short of identical rows.  Scans of many files or row groups are
+    left alone, so at scale this is a no-op.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *df.columns)
     return df
 
 
