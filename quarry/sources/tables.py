@@ -11,19 +11,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
+def spread_narrow_scan(df: DataFrame, by: list[str]) -> DataFrame:
     """Spread a scan over the cluster when the files give it too few tasks.
 
     A file with one large row group is read by one task, and every narrow
     step after it runs in that task too.  When a scan yields fewer than half
     as many partitions as the cluster has cores, it is redistributed by a
-    hash of all its columns: deterministic on retry, with no sort, and no
-    hot key short of identical rows.  Scans of many files or row groups are
-    left alone, so at scale this is a no-op.
+    hash of ``by``: deterministic on retry and without a sort.  ``by`` should
+    be columns every reader needs anyway (so pruning is not defeated) whose
+    values each hold few rows.  Scans of many files or row groups are left
+    alone, so at scale this is a no-op.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 < cores:
-        return df.repartition(cores, *df.columns)
+        return df.repartition(cores, *by)
     return df
 
 
@@ -36,9 +37,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Columns to spread each large table by: an order has one to four lines, a
+# landing line is identified by its file and line number.
+SPREAD_BY = {"crm_sales_details": ["sls_ord_num"], "landing_lines": ["file_name", "line_no"]}
+
+
 def read_large_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """As :func:`read_table`, spread over the cores when the files allow only a few tasks."""
-    return spread_narrow_scan(read_table(spark, folder, name))
+    return spread_narrow_scan(read_table(spark, folder, name), SPREAD_BY[name])
 
 
 def read_bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
