@@ -340,3 +340,14 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.plans import forecast
 
     return forecast.monthly_sales_forecast(_star(spark, folder).fact_sales)
+
+
+def monthly_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the forecast model predicts the last twelve months when fitted on the months before."""
+    from quarry.plans import forecast
+
+    monthly = forecast.monthly_totals(_star(spark, folder).fact_sales)
+    error = forecast.holdout_error(monthly, forecast.HORIZON_MONTHS)
+    return spark.createDataFrame(
+        [(forecast.HORIZON_MONTHS, error)], "holdout_months int, mean_absolute_percentage_error double"
+    )
