@@ -1,14 +1,15 @@
 """Loading the warehouse layers: layout, bronze from CSV, silver, gold, refreshes.
 
 Storage convention.  Every table lives in ``<root>/<layer>/<table>/`` as
-complete versions ``run=<run id>/`` written by one Spark job each.  Spark's
-committer writes ``_SUCCESS`` only after all files of a version are in
-place, so the current version of a table is the newest one with that
-marker; a stopped run leaves at most an unmarked version that readers
-ignore and the rerun replaces.  Run ids derive from the run's parameters,
-so rerunning the same load writes the same versions, skips the ones already
-complete, and never duplicates rows.  Each layer is also a catalog
-namespace whose tables point at their current versions.
+versions ``run=<run id>/``.  Each attempt to write a version goes to its own
+folder ``attempt=<uuid>/``, written by one Spark job; Spark's committer
+writes ``_SUCCESS`` only after all of its files are in place.  A version is
+complete once one attempt has that marker, and readers use the first such
+attempt, so a stopped run leaves at most an unmarked attempt that readers
+ignore.  Nothing is ever deleted or overwritten.  Run ids derive from the
+run's parameters, so rerunning the same load targets the same versions,
+skips the ones already complete, and never duplicates rows.  Each layer is
+also a catalog namespace whose tables point at their current versions.
 
 Load audits, check histories and set-aside lines are appended as tables of
 the ``ops`` layer.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -91,18 +93,48 @@ class Layout:
 # -- files -------------------------------------------------------------------
 
 
-def is_complete(spark: SparkSession, version_dir: str) -> bool:
-    return _exists(spark, f"{version_dir}/_SUCCESS")
+def completed_attempt(spark: SparkSession, slot: str) -> str | None:
+    """The first attempt folder under ``slot`` that Spark's committer finished, or None."""
+    names = sorted(n for n in _children(spark, slot) if n.startswith("attempt="))
+    for name in names:
+        if _exists(spark, f"{slot}/{name}/_SUCCESS"):
+            return f"{slot}/{name}"
+    return None
+
+
+def is_complete(spark: SparkSession, slot: str) -> bool:
+    return completed_attempt(spark, slot) is not None
+
+
+def write_once(df: DataFrame, slot: str) -> tuple[str, int]:
+    """Write ``df`` into a new attempt folder of ``slot`` unless an attempt is complete.
+
+    Returns the completed attempt's folder and its row count.
+    """
+    spark = df.sparkSession
+    done = completed_attempt(spark, slot)
+    if done is not None:
+        return done, spark.read.parquet(done).count()
+    observed = Observation(f"rows_{uuid.uuid4().hex}")
+    attempt = f"{slot}/attempt={uuid.uuid4().hex}"
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(attempt)
+    return completed_attempt(spark, slot) or attempt, int(observed.get["rows"])
+
+
+def completed_slots(spark: SparkSession, base: str, prefix: str) -> list[tuple[str, str]]:
+    """``(slot name, completed attempt folder)`` for every complete slot under ``base``, by name."""
+    out = []
+    for name in sorted(n for n in _children(spark, base) if n.startswith(prefix)):
+        done = completed_attempt(spark, f"{base}/{name}")
+        if done is not None:
+            out.append((name, done))
+    return out
 
 
 def current_version(spark: SparkSession, layout: Layout, layer: str, table: str) -> str | None:
     """Folder of the newest complete version of a table, or None."""
-    base = layout.table_dir(layer, table)
-    runs = sorted(n for n in _children(spark, base) if n.startswith("run="))
-    for name in reversed(runs):
-        if is_complete(spark, f"{base}/{name}"):
-            return f"{base}/{name}"
-    return None
+    slots = completed_slots(spark, layout.table_dir(layer, table), "run=")
+    return slots[-1][1] if slots else None
 
 
 def read_current(spark: SparkSession, layout: Layout, layer: str, table: str) -> DataFrame:
@@ -136,13 +168,7 @@ def publish(
     kept as it is.
     """
     spark = df.sparkSession
-    target = layout.version_dir(layer, table, run_id)
-    if not is_complete(spark, target):
-        observed = Observation(f"rows_{layer}_{table}_{run_id}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-        rows = int(observed.get["rows"])
-    else:
-        rows = spark.read.parquet(target).count()
+    target, rows = write_once(df, layout.version_dir(layer, table, run_id))
     if register:
         _point_catalog(spark, layout, layer, table, target)
     return rows
@@ -193,12 +219,13 @@ def create_layers(
         if reset and spark.catalog.tableExists(name):
             spark.sql(f"DROP TABLE {name}")
         if not spark.catalog.tableExists(name):
-            empty = layout.version_dir(layer, table, "00000000T000000")
-            if current_version(spark, layout, layer, table) is None or reset:
-                spark.createDataFrame([], schema).write.mode("overwrite").parquet(empty)
+            existing = current_version(spark, layout, layer, table)
+            if existing is None or reset:
+                # An empty first version; with reset it becomes current only in the catalog.
+                empty, _ = write_once(spark.createDataFrame([], schema), layout.version_dir(layer, table, "00000000T000000"))
                 _point_catalog(spark, layout, layer, table, empty)
             else:
-                _point_catalog(spark, layout, layer, table, current_version(spark, layout, layer, table))
+                _point_catalog(spark, layout, layer, table, existing)
     rows = []
     for (layer, table), schema in schemas.items():
         actual = spark.table(f"{layout.namespace(layer)}.{table}").schema
@@ -262,9 +289,7 @@ def load_bronze(
             folder, name = SOURCE_FILES[table]
             path = find_source_file(spark, source_dir, folder, name)
             good, bad = read_source_csv(spark, path, schemas[table])
-            rejected_dir = layout.version_dir("ops", f"rejected_{table}", run_id)
-            bad.write.mode("overwrite").parquet(rejected_dir)
-            rejected = spark.read.parquet(rejected_dir).count()
+            _, rejected = write_once(bad, layout.version_dir("ops", f"rejected_{table}", run_id))
             if rejected > max_rejected:
                 raise LoadError(f"{table}: {rejected} unparsable lines, more than {max_rejected}")
             rows = publish(good, layout, "bronze", table, run_id)
@@ -387,10 +412,10 @@ def _gold_view(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 
 def landed_files(spark: SparkSession, layout: Layout) -> DataFrame | None:
     """File names of landing deliveries already handled in earlier runs, or None."""
-    path = layout.table_dir("ops", "landing_audit")
-    if not any(n.startswith("run=") for n in _children(spark, path)):
+    done = [path for _, path in completed_slots(spark, layout.table_dir("ops", "landing_audit"), "run=")]
+    if not done:
         return None
-    return spark.read.parquet(path).select("file_name").distinct()
+    return spark.read.parquet(*done).select("file_name").distinct()
 
 
 def incremental_refresh(
@@ -411,12 +436,14 @@ def incremental_refresh(
     """
     run_id = run_id_for(load_ts)
     seen = landed_files(spark, layout)
-    audit_path = layout.version_dir("ops", "landing_audit", run_id)
-    if not is_complete(spark, audit_path):
-        new_lines = landing_lines if seen is None else landing_lines.join(F.broadcast(seen), "file_name", "left_anti")
+    audit_slot = layout.version_dir("ops", "landing_audit", run_id)
+    recorded = completed_attempt(spark, audit_slot)
+    if recorded is None:
+        earlier = seen
+        new_lines = landing_lines if earlier is None else landing_lines.join(F.broadcast(earlier), "file_name", "left_anti")
     else:
         # This run already recorded its deliveries: take the same files again.
-        done = spark.read.parquet(audit_path).select("file_name").distinct()
+        done = spark.read.parquet(recorded).select("file_name").distinct()
         new_lines = landing_lines.join(F.broadcast(done), "file_name", "left_semi")
     bronze = {t: read_current(spark, layout, "bronze", t) for t in TABLES}
     merged_sales = landing.merge_landing_sales(bronze["crm_sales_details"], new_lines, max_errors)
@@ -428,8 +455,8 @@ def incremental_refresh(
         ("bronze", "crm_sales_details", publish(merged_sales, layout, "bronze", "crm_sales_details", run_id)),
         ("bronze", "crm_cust_info", publish(merged_customers, layout, "bronze", "crm_cust_info", run_id)),
     ]
-    quarantine.write.mode("overwrite").parquet(layout.version_dir("ops", "quarantine", run_id))
-    landing.landing_file_audit(new_lines, max_errors).write.mode("overwrite").parquet(audit_path)
+    write_once(quarantine, layout.version_dir("ops", "quarantine", run_id))
+    write_once(landing.landing_file_audit(new_lines, max_errors), audit_slot)
     current = {t: read_current(spark, layout, "bronze", t) for t in TABLES}
     rows += [("bronze", t, current[t].count()) for t in TABLES if t not in ("crm_sales_details", "crm_cust_info")]
     silver_audit = load_silver(spark, current, layout, run_id, as_of, load_ts)
