@@ -1,9 +1,9 @@
 """Silver layer: cleaned copies of the six bronze tables.
 
 Each function takes the bronze DataFrame and returns the silver one.  Only
-the customer table (newest record per id) and the product table (validity
-end from the next version) need a shuffle; the others are single
-projections that run where the data is read.
+the customer table (newest record per id, an aggregation) and the product
+table (validity end from the next version, a range sort) need a shuffle;
+the others are single projections that run where the data is read.
 
 The ``*_SQL`` constants state the same tables in DuckDB SQL over tables
 registered under their bronze names; the tests compare both.
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.config import AS_OF, LOAD_TS
@@ -30,6 +30,7 @@ from quarry.functions.dates import parse_int_date
 from quarry.functions.keys import match_key
 from quarry.functions.measures import repair_price, repair_quantity, repair_sales
 from quarry.operators.dedup import latest_per_key
+from quarry.operators.sequence import next_within_key
 
 
 def load_stamp(load_ts: dt.datetime) -> F.Column:
@@ -58,11 +59,15 @@ def silver_crm_prd_info(bronze: DataFrame, load_ts: dt.datetime = LOAD_TS) -> Da
     A version is valid until the day before the next version of the same key
     starts; the source end date is ignored.
     """
-    versions = Window.partitionBy(match_key("prd_key")).orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()
-    )
     start = F.to_date("prd_start_dt")
-    return bronze.select(
+    versions = next_within_key(
+        bronze,
+        match_key("prd_key"),
+        [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first()],
+        start,
+        "__next_start",
+    )
+    return versions.select(
         F.col("prd_id").cast("long").alias("prd_id"),
         F.replace(F.substr("prd_key", F.lit(1), F.lit(5)), F.lit("-"), F.lit("_")).alias("prd_cat_id"),
         F.substr("prd_key", F.lit(7)).alias("prd_sls_key"),
@@ -70,7 +75,7 @@ def silver_crm_prd_info(bronze: DataFrame, load_ts: dt.datetime = LOAD_TS) -> Da
         F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
         map_codes("prd_line", PRODUCT_LINE, rtrimmed_upper).alias("prd_line"),
         start.alias("prd_start_dt"),
-        F.date_sub(F.lead(start).over(versions), 1).alias("prd_end_dt"),
+        F.date_sub(F.col("__next_start"), 1).alias("prd_end_dt"),
         load_stamp(load_ts),
     )
 

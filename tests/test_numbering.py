@@ -39,3 +39,17 @@ def test_latest_per_key_matches_window(spark):
     w = Window.partitionBy("k").orderBy(F.col("d").desc_nulls_last(), F.col("p").desc_nulls_last())
     expected = collections.Counter(map(tuple, df.withColumn("rn", F.row_number().over(w)).filter("rn = 1").drop("rn").collect()))
     assert got == expected
+
+
+def test_next_within_key_matches_lead(spark):
+    from quarry.operators.sequence import next_within_key
+
+    # One key holds a third of the rows; NULL keys and NULL order values included.
+    rows = [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{i % 6}"), None if i % 13 == 0 else i % 40, i)
+            for i in range(240)]
+    df = spark.createDataFrame(rows, "k string, t int, id int")
+    order = [F.col("t").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    got = next_within_key(df, F.col("k"), order, F.col("id") * 10, "nxt", partitions=7)
+    w = Window.partitionBy("k").orderBy(*order)
+    expected = df.select("*", F.lead(F.col("id") * 10).over(w).alias("nxt"))
+    assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, expected.collect()))
