@@ -59,6 +59,7 @@ def test_product_line_and_country_labels(spark):
 
 
 def test_newest_customer_record_wins(spark):
+    # Made-up customer records for the test.
     rows = [
         (1, "AW1", " Ann ", "Lee", "m", "f", dt.date(2020, 1, 1)),
         (1, "AW1", "Ann", "Lee", "S", "F", dt.date(2020, 2, 1)),

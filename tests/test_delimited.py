@@ -16,6 +16,7 @@ def _parse(spark, lines, table):
 
 
 def test_sales_lines(spark):
+    # Made-up landing lines for the test, some deliberately malformed.
     rows = _parse(spark, [
         "SO1,P-1,11000,20260101,20260108,20260113,20,2,10\r",
         "SO2,P-1,,20260101,,,,,\r",
@@ -35,6 +36,7 @@ def test_sales_lines(spark):
 
 
 def test_customer_lines(spark):
+    # Made-up customer records for the test, some deliberately malformed.
     rows = _parse(spark, [
         "11001,AW0000011001, Ann ,Lee,M,F,2026-01-05\r",
         "11002,AW0000011002,Bo,\"Smith, Jr\",S,M,2026-01-05\r",
@@ -46,6 +48,7 @@ def test_customer_lines(spark):
 
 
 def test_deliveries_and_rejection(spark):
+    # Made-up deliveries for the test.
     t0, t1 = dt.datetime(2026, 1, 2, 2), dt.datetime(2026, 1, 3, 2)
     header = "sls_ord_num,sls_prd_key,sls_cust_id,sls_order_dt,sls_ship_dt,sls_due_dt,sls_sales,sls_quantity,sls_price\r"
     good = "SO1,P-1,11000,20260101,20260108,20260113,20,2,10\r"
