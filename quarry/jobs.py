@@ -3,7 +3,7 @@
 The folder holds one Parquet file per table (``crm_cust_info.parquet`` and so
 on).  Every job reads what it needs from there, derives silver and gold in
 the same plan, and returns its result as a DataFrame; nothing is collected to
-the driver.  Run parameters are the defaults of :mod:`quarry.config`.
+the Spark driver.  Run parameters are the defaults of :mod:`quarry.config`.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ def number_rows(
     ``order`` holds column names (ascending, NULLs first) or sort expressions.
     Ties are broken by the remaining columns.  The tagged rows are
     checkpointed; the per-partition counts (one number per partition, so
-    bounded by the partition count) are brought to the driver and added back
+    bounded by the partition count) are brought to the Spark driver and added back
     as literals, so later uses of the result are a plain projection.
     """
     spark = df.sparkSession
