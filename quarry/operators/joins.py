@@ -48,14 +48,23 @@ def missing_parents(
     child_key: Column,
     parent: DataFrame,
     parent_key: Column,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    null_aware: bool = False,
 ) -> DataFrame:
     """Child rows whose non-NULL key matches no non-NULL parent key.
 
     NULL keys are dropped from both sides first, so a NULL parent does not
-    hide every orphan (as SQL ``NOT IN`` would).  Parent keys are deduplicated
-    before the anti-join.
+    hide every orphan.  Parent keys are deduplicated before the anti-join.
+
+    With ``null_aware`` the result follows SQL ``NOT IN`` exactly: nothing
+    when any parent key is NULL, every child (NULL keys too) when there are
+    no parents, and otherwise the non-NULL children without a match.
     """
+    keys = parent.select(parent_key.alias("__parent_key"))
+    if null_aware:
+        if keys.filter(F.col("__parent_key").isNull()).limit(1).count() > 0:
+            return child.limit(0)
+        if keys.limit(1).count() == 0:
+            return child
     keyed = child.withColumn("__child_key", child_key).filter(F.col("__child_key").isNotNull())
-    parents = parent.select(parent_key.alias("__parent_key")).filter(F.col("__parent_key").isNotNull()).distinct()
+    parents = keys.filter(F.col("__parent_key").isNotNull()).distinct()
     return keyed.join(parents, F.col("__child_key") == F.col("__parent_key"), "left_anti").drop("__child_key")

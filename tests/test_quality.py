@@ -67,3 +67,16 @@ def test_integer_dates_match_python(spark, values):
 
     df = spark.createDataFrame([(v,) for v in values], "d int")
     assert [r[0] for r in df.select(parse_int_date("d")).collect()] == [expected(v) for v in values]
+
+
+def test_missing_parents_default_and_not_in(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.joins import missing_parents
+
+    child = spark.createDataFrame([(1,), (3,), (None,)], "k int")
+    parent = spark.createDataFrame([(1,), (None,)], "k int")
+    assert [r.k for r in missing_parents(child, F.col("k"), parent, F.col("k")).collect()] == [3]
+    assert missing_parents(child, F.col("k"), parent, F.col("k"), null_aware=True).collect() == []
+    empty = spark.createDataFrame([], "k int")
+    assert len(missing_parents(child, F.col("k"), empty, F.col("k"), null_aware=True).collect()) == 3
