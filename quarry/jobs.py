@@ -144,6 +144,15 @@ def sales_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sales_by_country_year(star.fact_sales, star.dim_customers, star.customers_fit_broadcast)
 
 
+def sales_by_product_line_year(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return analytics.sales_by_product_line_year(star.fact_sales, star.dim_products, star.products_fit_broadcast)
+
+
+def customer_first_order_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.customer_first_order_cohorts(_star(spark, folder).fact_sales)
+
+
 def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_customers_by_month(_star(spark, folder).fact_sales)
 

@@ -275,6 +275,48 @@ def sales_by_country_year(fact: DataFrame, customers: DataFrame, broadcast: bool
     )
 
 
+def sales_by_product_line_year(fact: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Yearly sales, quantity and distinct customers per product line label."""
+    joined = _with_product(_dated(fact), products, ["product_line"], broadcast)
+    return (
+        joined.groupBy(F.year("order_date").alias("order_date_year"), "product_line")
+        .agg(
+            F.sum("sales_amount").alias("total_sales_amount"),
+            F.sum("quantity").alias("total_quantity"),
+            F.count_distinct("customer_key").alias("total_customers"),
+        )
+        .orderBy("order_date_year", F.col("product_line").asc_nulls_first())
+    )
+
+
+def customer_first_order_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, with their activity in each later month.
+
+    The first month per customer is an aggregation joined back to the lines
+    (not a per-customer window), so a customer with a large share of the
+    lines is reduced before the shuffle.
+    """
+    lines = _dated(fact).filter(F.col("customer_key").isNotNull())
+    firsts = lines.groupBy("customer_key").agg(F.trunc(F.min("order_date"), "month").alias("cohort_month"))
+    month = F.trunc("order_date", "month")
+    return (
+        lines.join(firsts, "customer_key")
+        .groupBy("cohort_month", month.alias("order_month"))
+        .agg(
+            F.count_distinct("customer_key").alias("active_customers"),
+            F.sum("sales_amount").alias("total_sales_amount"),
+        )
+        .select(
+            "cohort_month",
+            "order_month",
+            month_boundaries("cohort_month", "order_month").alias("months_since_first"),
+            "active_customers",
+            "total_sales_amount",
+        )
+        .orderBy("cohort_month", "order_month")
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same results.
 
@@ -407,3 +449,24 @@ FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
 WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
 """)
+
+SALES_BY_PRODUCT_LINE_YEAR_SQL = with_gold("""
+SELECT CAST(year(f.order_date) AS INTEGER) AS order_date_year, p.product_line,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales_amount, CAST(sum(f.quantity) AS BIGINT) AS total_quantity,
+       count(DISTINCT f.customer_key) AS total_customers
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+WHERE f.order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+""")
+
+CUSTOMER_FIRST_ORDER_COHORTS_SQL = with_gold("""
+, lines AS (SELECT * FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL),
+firsts AS (SELECT customer_key, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+           FROM lines GROUP BY customer_key)
+SELECT cohort_month, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+       CAST(12 * (year(order_date) - year(cohort_month)) + month(order_date) - month(cohort_month) AS INTEGER)
+         AS months_since_first,
+       count(DISTINCT l.customer_key) AS active_customers, CAST(sum(sales_amount) AS BIGINT) AS total_sales_amount
+FROM lines l JOIN firsts f USING (customer_key)
+GROUP BY 1, 2, 3 ORDER BY 1, 2
+""")
