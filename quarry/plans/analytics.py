@@ -17,7 +17,9 @@ from quarry.functions.kpis import cost_range, customer_segment
 from quarry.operators.joins import left_join_small
 from quarry.plans.gold import with_gold
 
-APPROX_RELATIVE_ERROR = 0.005
+# HyperLogLog sketch size for estimated distinct customers: 2**16 buckets give a
+# relative standard error near 0.4%, so a 2% bound sits about five errors out.
+SKETCH_LG_BUCKETS = 16
 
 
 def _dated(fact: DataFrame) -> DataFrame:
@@ -83,18 +85,24 @@ def sales_by_year(fact: DataFrame, distinct_customers: Column | None = None) ->
     )
 
 
-def approx_customers_by_month(fact: DataFrame, rsd: float = APPROX_RELATIVE_ERROR) -> DataFrame:
-    """As :func:`sales_by_month`, with the distinct customer count estimated by HyperLogLog++.
+def estimated_distinct(c: str, lg_buckets: int = SKETCH_LG_BUCKETS) -> Column:
+    """Distinct count of ``c`` estimated with a HyperLogLog sketch.
 
-    The sketch keeps a fixed-size buffer per month instead of a set of keys,
-    so the aggregation stays one partial-then-final pass at any scale.
+    The sketch is bounded in size (sparse while a group is small), so the
+    aggregation stays one partial-then-final pass at any scale, and sketches
+    of different partitions merge exactly.
     """
-    return sales_by_month(fact, F.approx_count_distinct("customer_key", rsd))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_buckets))
 
 
-def approx_customers_by_year(fact: DataFrame, rsd: float = APPROX_RELATIVE_ERROR) -> DataFrame:
+def approx_customers_by_month(fact: DataFrame, lg_buckets: int = SKETCH_LG_BUCKETS) -> DataFrame:
+    """As :func:`sales_by_month`, with the distinct customer count estimated."""
+    return sales_by_month(fact, estimated_distinct("customer_key", lg_buckets))
+
+
+def approx_customers_by_year(fact: DataFrame, lg_buckets: int = SKETCH_LG_BUCKETS) -> DataFrame:
     """As :func:`sales_by_year`, with the distinct customer count estimated."""
-    return sales_by_year(fact, F.approx_count_distinct("customer_key", rsd))
+    return sales_by_year(fact, estimated_distinct("customer_key", lg_buckets))
 
 
 def _running(fact: DataFrame, period: Column, period_name: str, total_name: str) -> DataFrame:
