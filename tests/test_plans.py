@@ -30,3 +30,10 @@ def test_fact_filter_reaches_the_scan(spark, data_root):
     fact = jobs.fact_sales(spark, str(data_root / "sf0.001"))
     plan = _plan(fact.filter(F.col("customer_key").isNotNull() & (F.col("quantity") > 1)))
     assert "PushedFilters: [IsNotNull(sls_quantity)" in plan or "GreaterThan(sls_quantity" in plan
+
+
+@pytest.mark.parametrize("name", ["dim_customers", "dim_products", "fact_sales", "report_products", "silver_crm_prd_info"])
+def test_no_single_task_exchange(spark, data_root, name):
+    df = getattr(jobs, name)(spark, str(data_root / "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    assert "SinglePartition" not in _plan(df)
