@@ -20,7 +20,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -262,6 +263,29 @@ def read_row_range(
     return lines.select("line_no", *values)
 
 
+def _load_tables(
+    run_id: str, layer: str, tables: list[str], load: Callable[[str], tuple[int, int | None]]
+) -> tuple[list[tuple], list[Exception]]:
+    """Run ``load`` for every table as concurrent Spark jobs; audit rows in table order.
+
+    The tables are independent, so their jobs share the cluster instead of
+    queueing behind each other.  A failure is recorded for its table and
+    returned; the other tables still load.
+    """
+
+    def timed(table: str) -> tuple:
+        started = time.perf_counter()
+        try:
+            rows, rejected = load(table)
+            return (run_id, layer, table, rows, rejected, "ok", time.perf_counter() - started, None), None
+        except Exception as err:  # recorded in the audit, then raised by the caller
+            return (run_id, layer, table, 0, None, "failed", time.perf_counter() - started, str(err)), err
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        results = list(pool.map(timed, tables))
+    return [row for row, _ in results], [err for _, err in results if err is not None]
+
+
 def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, LOAD_AUDIT_SCHEMA)
 
@@ -282,21 +306,17 @@ def load_bronze(
     audit is written.
     """
     schemas = dict(BRONZE if schemas is None else schemas)
-    audit, failures = [], []
-    for table in TABLES:
-        started = time.perf_counter()
-        try:
-            folder, name = SOURCE_FILES[table]
-            path = find_source_file(spark, source_dir, folder, name)
-            good, bad = read_source_csv(spark, path, schemas[table])
-            _, rejected = write_once(bad, layout.version_dir("ops", f"rejected_{table}", run_id))
-            if rejected > max_rejected:
-                raise LoadError(f"{table}: {rejected} unparsable lines, more than {max_rejected}")
-            rows = publish(good, layout, "bronze", table, run_id)
-            audit.append((run_id, "bronze", table, rows, rejected, "ok", time.perf_counter() - started, None))
-        except Exception as err:  # recorded in the audit, then raised
-            audit.append((run_id, "bronze", table, 0, None, "failed", time.perf_counter() - started, str(err)))
-            failures.append(err)
+
+    def load(table: str) -> tuple[int, int]:
+        folder, name = SOURCE_FILES[table]
+        path = find_source_file(spark, source_dir, folder, name)
+        good, bad = read_source_csv(spark, path, schemas[table])
+        _, rejected = write_once(bad, layout.version_dir("ops", f"rejected_{table}", run_id))
+        if rejected > max_rejected:
+            raise LoadError(f"{table}: {rejected} unparsable lines, more than {max_rejected}")
+        return publish(good, layout, "bronze", table, run_id), rejected
+
+    audit, failures = _load_tables(run_id, "bronze", TABLES, load)
     frame = _audit_frame(spark, audit)
     append_rows(frame, layout, "load_audit")
     if failures:
@@ -317,15 +337,9 @@ def load_silver(
 ) -> DataFrame:
     """Full reload of the six silver tables from bronze, with one load timestamp."""
     silver = build_silver(dict(bronze), as_of, load_ts)
-    audit, failures = [], []
-    for table in TABLES:
-        started = time.perf_counter()
-        try:
-            rows = publish(silver[table], layout, "silver", table, run_id)
-            audit.append((run_id, "silver", table, rows, None, "ok", time.perf_counter() - started, None))
-        except Exception as err:  # recorded in the audit, then raised
-            audit.append((run_id, "silver", table, 0, None, "failed", time.perf_counter() - started, str(err)))
-            failures.append(err)
+    audit, failures = _load_tables(
+        run_id, "silver", TABLES, lambda table: (publish(silver[table], layout, "silver", table, run_id), None)
+    )
     frame = _audit_frame(spark, audit)
     append_rows(frame, layout, "load_audit")
     if failures:
