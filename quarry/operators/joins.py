@@ -68,3 +68,52 @@ def missing_parents(
     keyed = child.withColumn("__child_key", child_key).filter(F.col("__child_key").isNotNull())
     parents = keys.filter(F.col("__parent_key").isNotNull()).distinct()
     return keyed.join(parents, F.col("__child_key") == F.col("__parent_key"), "left_anti").drop("__child_key")
+
+
+# Keys holding at least this share of a sample count as hot.
+HOT_KEY_SHARE = 0.01
+# Each hot key's rows are spread over this many join partitions.
+HOT_KEY_SALTS = 32
+
+
+def hot_keys(
+    df: DataFrame, key: str, min_share: float = HOT_KEY_SHARE, fraction: float = 0.01, seed: int = 17
+) -> list:
+    """Key values holding at least ``min_share`` of a sample of ``df``'s rows.
+
+    Only the key column is read.  At most ``1 / min_share`` keys can qualify,
+    so the list brought to the Spark driver is bounded whatever the data.
+    """
+    counts = df.select(key).sample(fraction=fraction, seed=seed).filter(F.col(key).isNotNull()).groupBy(key).count()
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    if total == 0:
+        return []
+    limit = int(1 / min_share) + 1
+    top = counts.filter(F.col("count") >= min_share * total).orderBy(F.col("count").desc()).limit(limit)
+    return [r[key] for r in top.collect()]
+
+
+def salted_left_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    hot: list,
+    salts: int = HOT_KEY_SALTS,
+) -> DataFrame:
+    """``big.join(small, key, "left")`` with the rows of hot keys spread over ``salts`` tasks.
+
+    A line of a hot key gets a salt from a hash of its own values, so a retry
+    gives it the same salt; the small side's rows for hot keys are repeated
+    once per salt.  Other keys keep salt 0, so the result equals the plain
+    left join row for row.
+    """
+    if not hot:
+        return big.join(small, key, "left")
+    is_hot = F.col(key).isin(hot)
+    line_salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    salted_big = big.withColumn("__salt", F.when(is_hot, line_salt).otherwise(F.lit(0)).cast("long"))
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    salted_small = small.withColumn(
+        "__salt", F.explode(F.when(is_hot, every_salt).otherwise(F.array(F.lit(0).cast("long"))))
+    )
+    return salted_big.join(salted_small, [key, "__salt"], "left").drop("__salt")

@@ -53,3 +53,19 @@ def test_next_within_key_matches_lead(spark):
     w = Window.partitionBy("k").orderBy(*order)
     expected = df.select("*", F.lead(F.col("id") * 10).over(w).alias("nxt"))
     assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, expected.collect()))
+
+
+def test_salted_join_equals_plain_join(spark):
+    from quarry.operators.joins import hot_keys, salted_left_join
+
+    # One customer holds a third of the lines; some lines match nothing or have no key.
+    lines = [(i, 7 if i % 3 == 0 else (None if i % 29 == 0 else i % 50)) for i in range(3000)]
+    big = spark.createDataFrame(lines, "line long, cust long")
+    small = spark.createDataFrame([(c, c * 100 + j) for c in range(40) for j in range(2 if c == 7 else 1)],
+                                  "cust long, ckey long")
+    hot = hot_keys(big, "cust", min_share=0.05, fraction=0.5)
+    assert 7 in hot
+    got = salted_left_join(big, small, "cust", hot, salts=8)
+    expected = big.join(small, "cust", "left")
+    assert collections.Counter(map(tuple, got.select("line", "cust", "ckey").collect())) == collections.Counter(
+        map(tuple, expected.select("line", "cust", "ckey").collect()))
