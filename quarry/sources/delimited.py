@@ -57,14 +57,20 @@ def typed_field(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return F.when(~empty, value), empty | value.isNotNull()
 
 
-def parse_fields(line: Column, schema: T.StructType) -> tuple[list[Column], Column]:
+def split_fields(line: Column) -> Column:
+    """The line's fields: split on every comma, empty fields kept."""
+    return F.split(line, ",", -1)
+
+
+def parse_fields(fields: Column, schema: T.StructType) -> tuple[list[Column], Column]:
     """Typed columns of ``schema`` bound by position, and the reason a line fails.
 
-    The reason is NULL for a good line, ``field_count`` when splitting on
-    every comma gives the wrong number of fields, and ``bad_value`` when a
-    numeric or date field does not parse.
+    ``fields`` is a column holding :func:`split_fields` of the line; select it
+    first so the split runs once per line, not once per field.  The reason is
+    NULL for a good line, ``field_count`` when splitting on every comma gives
+    the wrong number of fields, and ``bad_value`` when a numeric or date field
+    does not parse.
     """
-    fields = F.split(line, ",", -1)
     count_ok = F.size(fields) == len(schema.fields)
     values, oks = [], []
     for i, field in enumerate(schema.fields):

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from quarry.plans import landing
 from quarry.schemas import BRONZE
-from quarry.sources.delimited import parse_fields, strip_carriage_return
+from quarry.sources.delimited import parse_fields, split_fields, strip_carriage_return
 
 
 def _parse(spark, lines, table):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    values, reason = parse_fields(strip_carriage_return(F.col("line")), BRONZE[table])
+    df = df.withColumn("fields", split_fields(strip_carriage_return(F.col("line"))))
+    values, reason = parse_fields(F.col("fields"), BRONZE[table])
     return df.select(*values, reason.alias("reason")).collect()
 
 
