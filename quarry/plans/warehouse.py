@@ -373,7 +373,10 @@ def build_gold(star: Star, layout: Layout, run_id: str) -> DataFrame:
             star.fact_sales, star.dim_products, star.as_of, star.products_fit_broadcast
         ),
     }
-    counts = [(name, publish(df, layout, "gold", name, run_id)) for name, df in objects.items()]
+    # The dimensions are already materialised; the five writes run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(objects)) as pool:
+        rows = list(pool.map(lambda item: publish(item[1], layout, "gold", item[0], run_id), objects.items()))
+    counts = list(zip(objects, rows))
     return spark.createDataFrame(counts, "object_name string, row_count bigint")
 
 
