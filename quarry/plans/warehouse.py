@@ -436,6 +436,41 @@ def landed_files(spark: SparkSession, layout: Layout) -> DataFrame | None:
     return spark.read.parquet(*done).select("file_name").distinct()
 
 
+# Append-only logs of ingested landing rows, applied to bronze when it is read.
+SALES_UPDATES = "crm_sales_details_updates"
+CUSTOMER_UPDATES = "crm_cust_info_updates"
+
+
+def _run_of(version: str) -> str:
+    return next(part for part in reversed(version.split("/")) if part.startswith("run=")).split("=", 1)[1]
+
+
+def _log_after(spark: SparkSession, layout: Layout, log: str, after_run: str) -> DataFrame | None:
+    """Rows of an update log written by runs later than ``after_run``, or None."""
+    slots = completed_slots(spark, layout.table_dir("bronze", log), "run=")
+    paths = [path for name, path in slots if name.split("=", 1)[1] > after_run]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def merged_bronze(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """Current bronze tables with the landing update logs applied on read.
+
+    Only log entries of runs later than a table's base version apply, so a
+    full reload from new extracts starts clean.
+    """
+    bronze = {t: read_current(spark, layout, "bronze", t) for t in TABLES}
+    sales_base = _run_of(current_version(spark, layout, "bronze", "crm_sales_details"))
+    sales_log = _log_after(spark, layout, SALES_UPDATES, sales_base)
+    if sales_log is not None:
+        bronze["crm_sales_details"] = landing.apply_sales_updates(bronze["crm_sales_details"], sales_log)
+    customers_base = _run_of(current_version(spark, layout, "bronze", "crm_cust_info"))
+    customer_log = _log_after(spark, layout, CUSTOMER_UPDATES, customers_base)
+    if customer_log is not None:
+        columns = [f.name for f in BRONZE["crm_cust_info"].fields]
+        bronze["crm_cust_info"] = bronze["crm_cust_info"].select(*columns).unionByName(customer_log.select(*columns))
+    return bronze
+
+
 def incremental_refresh(
     spark: SparkSession,
     layout: Layout,
@@ -446,37 +481,32 @@ def incremental_refresh(
 ) -> DataFrame:
     """Ingest new landing files, merge them into bronze, then rebuild silver and gold.
 
-    Landing files handled by an earlier run (by file name) are skipped;
-    invalid lines are set aside; resent order lines replace their earlier
-    version in bronze sales; new customer records are added to bronze
-    customers.  Silver and gold are then rebuilt from the merged bronze, so
-    every table equals a full rebuild from the merged inputs.
+    Landing files handled by an earlier run (by file name) are skipped and
+    invalid lines are set aside.  The run appends only its ingested rows to
+    the bronze update logs; bronze sales and customers are read as their
+    base version with the logs applied (resent order lines replace their
+    earlier version, new customer records are added), so a daily run writes
+    in proportion to the landing files, not to the warehouse.  Silver and
+    gold are then rebuilt from the merged bronze, so every table equals a
+    full rebuild from the merged inputs.
     """
     run_id = run_id_for(load_ts)
-    seen = landed_files(spark, layout)
     audit_slot = layout.version_dir("ops", "landing_audit", run_id)
     recorded = completed_attempt(spark, audit_slot)
     if recorded is None:
-        earlier = seen
-        new_lines = landing_lines if earlier is None else landing_lines.join(F.broadcast(earlier), "file_name", "left_anti")
+        seen = landed_files(spark, layout)
+        new_lines = landing_lines if seen is None else landing_lines.join(F.broadcast(seen), "file_name", "left_anti")
     else:
         # This run already recorded its deliveries: take the same files again.
         done = spark.read.parquet(recorded).select("file_name").distinct()
         new_lines = landing_lines.join(F.broadcast(done), "file_name", "left_semi")
-    bronze = {t: read_current(spark, layout, "bronze", t) for t in TABLES}
-    merged_sales = landing.merge_landing_sales(bronze["crm_sales_details"], new_lines, max_errors)
-    columns = [f.name for f in BRONZE["crm_cust_info"].fields]
-    new_customers = landing.ingest_landing_customers(new_lines, max_errors).select(*columns)
-    merged_customers = bronze["crm_cust_info"].select(*columns).unionByName(new_customers)
-    quarantine = landing.quarantine_landing_lines(new_lines, max_errors)
-    rows = [
-        ("bronze", "crm_sales_details", publish(merged_sales, layout, "bronze", "crm_sales_details", run_id)),
-        ("bronze", "crm_cust_info", publish(merged_customers, layout, "bronze", "crm_cust_info", run_id)),
-    ]
-    write_once(quarantine, layout.version_dir("ops", "quarantine", run_id))
+    write_once(landing.ingest(new_lines, "sales_details", max_errors), layout.version_dir("bronze", SALES_UPDATES, run_id))
+    write_once(landing.ingest(new_lines, "cust_info", max_errors), layout.version_dir("bronze", CUSTOMER_UPDATES, run_id))
+    write_once(landing.quarantine_landing_lines(new_lines, max_errors), layout.version_dir("ops", "quarantine", run_id))
+    # Written last: the run's files count as handled only once their rows are logged.
     write_once(landing.landing_file_audit(new_lines, max_errors), audit_slot)
-    current = {t: read_current(spark, layout, "bronze", t) for t in TABLES}
-    rows += [("bronze", t, current[t].count()) for t in TABLES if t not in ("crm_sales_details", "crm_cust_info")]
+    current = merged_bronze(spark, layout)
+    rows = [("bronze", t, current[t].count()) for t in TABLES]
     silver_audit = load_silver(spark, current, layout, run_id, as_of, load_ts)
     rows += [("silver", r.table_name, r.rows_loaded) for r in silver_audit.collect()]
     gold_counts = build_gold(_published_star(spark, layout, as_of, load_ts), layout, run_id)
