@@ -32,15 +32,26 @@ def left_join_small(
     on: str | list[str] | Column,
     broadcast: bool | None = None,
     max_rows: int = BROADCAST_MAX_ROWS,
+    salt_hot_keys: bool = True,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Left join of a large table to a table that is usually small.
 
     ``broadcast`` is the caller's earlier size check; when it is None the
-    size of ``small`` is checked here.
+    size of ``small`` is checked here.  When ``small`` is too large to
+    broadcast and the join is on one column, keys holding a large share of
+    ``big`` are salted (see :func:`salted_left_join`); pass
+    ``salt_hot_keys=False`` when ``big`` has one row per key.  ``salt_by``
+    names the columns a line's salt is hashed from (default: all of them);
+    naming columns the query reads anyway keeps column pruning intact.
     """
     if broadcast is None:
         broadcast = fits_broadcast(small, max_rows)
-    return big.join(F.broadcast(small) if broadcast else small, on, "left")
+    if broadcast:
+        return big.join(F.broadcast(small), on, "left")
+    if salt_hot_keys and isinstance(on, str):
+        return salted_left_join(big, small, on, hot_keys(big, on), salt_by=salt_by)
+    return big.join(small, on, "left")
 
 
 def missing_parents(
@@ -99,6 +110,7 @@ def salted_left_join(
     key: str,
     hot: list,
     salts: int = HOT_KEY_SALTS,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """``big.join(small, key, "left")`` with the rows of hot keys spread over ``salts`` tasks.
 
@@ -110,7 +122,7 @@ def salted_left_join(
     if not hot:
         return big.join(small, key, "left")
     is_hot = F.col(key).isin(hot)
-    line_salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    line_salt = F.pmod(F.xxhash64(*[F.col(c) for c in (salt_by or big.columns)]), F.lit(salts))
     salted_big = big.withColumn("__salt", F.when(is_hot, line_salt).otherwise(F.lit(0)).cast("long"))
     every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
     salted_small = small.withColumn(

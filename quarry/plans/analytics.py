@@ -127,7 +127,9 @@ def running_sales_by_year(fact: DataFrame) -> DataFrame:
 def _with_product(
     fact: DataFrame, products: DataFrame, columns: list[str], broadcast: bool | None = None
 ) -> DataFrame:
-    return left_join_small(fact, products.select("product_key", *columns), "product_key", broadcast)
+    return left_join_small(
+        fact, products.select("product_key", *columns), "product_key", broadcast, salt_by=["order_number"]
+    )
 
 
 def product_year_performance(fact: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
@@ -271,7 +273,9 @@ def sales_by_category_month(fact: DataFrame, products: DataFrame, broadcast: boo
 
 def sales_by_country_year(fact: DataFrame, customers: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Yearly sales, distinct orders and distinct customers per customer country."""
-    joined = left_join_small(_dated(fact), customers.select("customer_key", "country"), "customer_key", broadcast)
+    joined = left_join_small(
+        _dated(fact), customers.select("customer_key", "country"), "customer_key", broadcast, salt_by=["order_number"]
+    )
     return (
         joined.groupBy(F.year("order_date").alias("order_date_year"), "country")
         .agg(

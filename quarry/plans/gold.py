@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.config import BROADCAST_MAX_ROWS, UNKNOWN
 from quarry.functions.keys import match_key
-from quarry.operators.joins import fits_broadcast, hot_keys, left_join_small, salted_left_join, sized_broadcast
+from quarry.operators.joins import left_join_small, sized_broadcast
 from quarry.operators.numbering import number_rows
 from quarry.plans.silver import silver_ctes
 
@@ -139,15 +139,13 @@ def fact_sales(
     )
     customer_keys = customers.select(F.col("customer_id").alias("sls_cust_id"), "customer_key")
     lines = sales.withColumn("__pk", match_key("sls_prd_key"))
-    with_product = left_join_small(lines, product_keys, "__pk", broadcast_products, max_broadcast_rows)
-    if broadcast_customers is None:
-        broadcast_customers = fits_broadcast(customer_keys, max_broadcast_rows)
-    if broadcast_customers:
-        with_customer = with_product.join(F.broadcast(customer_keys), "sls_cust_id", "left")
-    else:
-        # Too large to broadcast: salt the customers that hold a large share of the lines.
-        hot = hot_keys(with_product, "sls_cust_id")
-        with_customer = salted_left_join(with_product, customer_keys, "sls_cust_id", hot)
+    # Each side is broadcast when its checked size allows; otherwise the keys holding
+    # a large share of the lines (a store account, a best-selling product) are salted.
+    spread = ["sls_ord_num", "__pk"]
+    with_product = left_join_small(lines, product_keys, "__pk", broadcast_products, max_broadcast_rows, salt_by=spread)
+    with_customer = left_join_small(
+        with_product, customer_keys, "sls_cust_id", broadcast_customers, max_broadcast_rows, salt_by=spread
+    )
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

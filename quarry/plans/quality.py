@@ -210,7 +210,9 @@ def check_star_integrity(
     """Fact rows whose product or customer key finds no dimension row (NULL never matches)."""
     p = products.select("product_key", F.lit(True).alias("__has_product"))
     c = customers.select("customer_key", F.lit(True).alias("__has_customer"))
-    joined = left_join_small(left_join_small(fact, p, "product_key", broadcast_products), c, "customer_key", broadcast_customers)
+    spread = ["order_number"]
+    with_product = left_join_small(fact, p, "product_key", broadcast_products, salt_by=spread)
+    joined = left_join_small(with_product, c, "customer_key", broadcast_customers, salt_by=spread)
     return joined.filter(F.col("__has_product").isNull() | F.col("__has_customer").isNull()).select(
         "order_number", "product_key", "customer_key", "order_date", "sales_amount"
     )
