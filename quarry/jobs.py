@@ -1,9 +1,11 @@
 """Runnable jobs: each takes a SparkSession and a folder of source tables.
 
 The folder holds one Parquet file per table (``crm_cust_info.parquet`` and so
-on).  Every job reads what it needs from there, derives silver and gold in
-the same plan, and returns its result as a DataFrame; nothing is collected to
-the Spark driver.  Run parameters are the defaults of :mod:`quarry.config`.
+on).  Every job reads what it needs from there, derives silver and gold, and
+returns its result as a DataFrame; nothing is collected to the Spark driver.
+The numbered gold dimensions are built once per process and reused by later
+jobs over the same, unchanged files.  Run parameters are the defaults of
+:mod:`quarry.config`.
 """
 
 from __future__ import annotations
