@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, packing, simhash, toxicity
+from quarry.llm import decontaminate, line_dedup, packing, simhash, toxicity
 
 # Labelled documents whose id has this remainder are kept out of training.
 FOLDS = 5
@@ -33,6 +33,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
 def _held_out():
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
 
