@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, line_dedup, packing, simhash, toxicity
+from quarry.llm import decontaminate, line_dedup, packing, personal_data, secrets, simhash, spans, toxicity
+from quarry.session import run_folder
 
 # Labelled documents whose id has this remainder are kept out of training.
 FOLDS = 5
@@ -58,3 +59,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the secrets in it, found through a new ledger."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, run_folder(spark, "secret-ledger"))
+    kinds, base = [r.kind for r in secrets.RULES], F.filter("secrets", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id", *[spans.count_of(F.col("secrets"), i).alias(f"n_{kind}") for i, kind in enumerate(kinds[:3])],
+        F.sha2(spans.listed(base, kinds), 256).alias("base_sha256"), spans.listed(F.col("secrets"), kinds).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the personal data in it."""
+    kinds = personal_data.KINDS
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *[spans.count_of(F.col("validated"), i).alias(f"n_{kind}") for i, kind in enumerate(kinds)],
+        F.sha2(spans.listed(F.col("validated"), kinds), 256).alias("base_sha256"), spans.listed(F.col("spans"), kinds).alias("spans"),
+    )
