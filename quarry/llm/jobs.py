@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, line_dedup, packing, personal_data, secrets, simhash, spans, toxicity
+from quarry.llm import decontaminate, line_dedup, packing, personal_data, quality, secrets, simhash, spans, toxicity
 from quarry.session import run_folder
 
 # Labelled documents whose id has this remainder are kept out of training.
@@ -80,3 +80,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[spans.count_of(F.col("validated"), i).alias(f"n_{kind}") for i, kind in enumerate(kinds)],
         F.sha2(spans.listed(F.col("validated"), kinds), 256).alias("base_sha256"), spans.listed(F.col("spans"), kinds).alias("spans"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its quality measures and whether it is kept."""
+    docs = _table(spark, folder, "documents")
+    return quality.judge_quality(docs, quality.language_references(docs))
