@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, line_dedup, packing, personal_data, quality, secrets, simhash, spans, toxicity
+from quarry.llm import decontaminate, line_dedup, packing, personal_data, quality, secrets, simhash, spans, toxicity, warc
 from quarry.session import run_folder
 
 # Labelled documents whose id has this remainder are kept out of training.
@@ -86,3 +86,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its quality measures and whether it is kept."""
     docs = _table(spark, folder, "documents")
     return quality.judge_quality(docs, quality.language_references(docs))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every page to new web archives and lists the records read back from them, payloads checked."""
+    warc.register(spark)
+    archives = run_folder(spark, "archives")
+    warc.archive_pages(_table(spark, folder, "pages"), archives)
+    records = spark.read.format("warc").option("payload", "check").load(archives)
+    return records.select(
+        warc.page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_id("refers_to").alias("refers_to"),
+    )
