@@ -117,7 +117,7 @@ def tokenized_pieces(
     checkpoint the result before using them.
     """
     fields = "piece int, start long, length long, ids_crc32 long, part int, nth long" + ", input_ids binary" * keep_ids
-    schema = T.StructType([docs.schema["doc_id"], *T._parse_datatype_string(fields).fields])
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(fields).fields])
 
     def pieces(batches):
         encoder = _encoder(tokenizer_file)
