@@ -120,12 +120,15 @@ def learn(examples: DataFrame) -> TranscriptModel:
         table[r.cell] = r.n
     table = table.reshape(STATES + 1, -1)
 
-    def cost(n: np.ndarray) -> np.ndarray:
-        return -np.log((n + 0.1) / (n + 0.1).sum(axis=-1, keepdims=True))
+    def cost(n: np.ndarray, even: float = 0.0) -> np.ndarray:
+        """From counts; a share of ``even`` is spread evenly."""
+        share = (n + 0.1) / (n + 0.1).sum(axis=-1, keepdims=True)
+        return -np.log((1 - even) * share + even / n.shape[-1])
 
     # Names and shapes of lines count as independent, so that each is known from all lines.
+    # An unusual shape must not outweigh a name.
     seen = table[:STATES, STATES:].reshape(STATES, 5, -1)
-    features = cost(seen.sum(axis=2))[:, :, None] + cost(seen.sum(axis=1))[:, None, :]
+    features = cost(seen.sum(axis=2))[:, :, None] + cost(seen.sum(axis=1), 0.1)[:, None, :]
     return TranscriptModel(cost(table[STATES, :STATES]), cost(table[:STATES, :STATES]), features.reshape(STATES, -1))
 
 
