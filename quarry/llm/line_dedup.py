@@ -13,10 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import reliable_checkpoint
+
 # Shorter lines are compared for equality only: one edit turns many a word into another.
 LEAST_EDITED_CHARS = 16
 
 KEYS = ["key", "key2"]
+# Places of lines that are broadcast at most, some 16 bytes each; more are joined by a shuffle.
+BROADCAST_PLACES = 1_000_000
+
+
+def _broadcast_if_small(by_document: DataFrame, places: str) -> DataFrame:
+    """Writes a table of places by document, and marks it for a broadcast if it holds few enough."""
+    written = reliable_checkpoint(by_document)
+    total = written.agg(F.sum(F.size(places))).first()[0] or 0
+    return F.broadcast(written) if total <= BROADCAST_PLACES else written
 
 
 def _halves(line: Column) -> Column:
@@ -93,21 +104,22 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             F.xxhash64(F.lit(1), "line").alias("key2"), _halves(F.col("line")).alias("halves"),
         )
     )
-    distinct = occurrences.groupBy(*KEYS).agg(
+    distinct = reliable_checkpoint(occurrences.groupBy(*KEYS).agg(
         F.min(F.struct("position", "halves")).alias("earliest"), F.count("*").alias("n")
-    ).select(*KEYS, "n", F.col("earliest.position").alias("first"), F.col("earliest.halves").alias("halves"))
+    ).select(*KEYS, "n", F.col("earliest.position").alias("first"), F.col("earliest.halves").alias("halves")))
 
     halves = distinct.select(*KEYS, "first", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     candidates = halves.join(shared, "half").select(*KEYS, "first").distinct()
     wanted = candidates.groupBy(F.col("first.doc_id").alias("id")).agg(F.collect_list(F.struct(*KEYS, "first")).alias("wanted"))
-    lines = split.select("id", "lines").dropDuplicates(["id"]).join(wanted, "id").select(
+    lines = split.select("id", "lines").join(_broadcast_if_small(wanted, "wanted"), "id").select(
         F.inline(F.transform("wanted", lambda w: F.struct(
             w["key"].alias("key"), w["key2"].alias("key2"), w["first"].alias("first"),
             F.get("lines", w["first"]["place"]).alias("line"),
         )))
     )
-    near = _near_earlier(lines).withColumn("near", F.lit(True))
+    # Repeated rows of a document give its lines more than once.
+    near = _near_earlier(reliable_checkpoint(lines.dropDuplicates(KEYS))).withColumn("near", F.lit(True))
 
     marked = distinct.join(near, KEYS, "left").where("n > 1 or near").select(*KEYS, "near", "first")
     dropped = (
@@ -120,5 +132,5 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     kept = F.flatten(F.transform(ranges, lambda r: F.slice("lines", r["begin"] + 1, r["end"] - r["begin"])))
     text = F.array_join(F.when(F.col("cuts").isNull(), F.col("lines")).otherwise(kept), "\n")
-    joined = split.join(dropped, "id", "left").select("document", text.alias("text"))
+    joined = split.join(_broadcast_if_small(dropped, "cuts"), "id", "left").select("document", text.alias("text"))
     return joined.select("document.*", "text").select(docs.columns)
