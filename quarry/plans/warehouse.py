@@ -309,10 +309,17 @@ def load_bronze(
     schemas = dict(BRONZE if schemas is None else schemas)
 
     def load(table: str) -> tuple[int, int]:
+        done = completed_attempt(spark, layout.version_dir("bronze", table, run_id))
+        rejections = layout.table_dir("ops", f"rejected_{table}")
+        tries = completed_slots(spark, rejections, f"run={run_id}")
+        if done is not None:
+            rejected = spark.read.parquet(tries[-1][1]).count() if tries else 0
+            return publish(spark.read.parquet(done), layout, "bronze", table, run_id), rejected
         folder, name = SOURCE_FILES[table]
         path = find_source_file(spark, source_dir, folder, name)
         good, bad = read_source_csv(spark, path, schemas[table])
-        _, rejected = write_once(bad, layout.version_dir("ops", f"rejected_{table}", run_id))
+        # A load that failed before is parsed anew, as its file may have been repaired.
+        _, rejected = write_once(bad, f"{rejections}/run={run_id}-{len(tries) + 1:05d}")
         if rejected > max_rejected:
             raise LoadError(f"{table}: {rejected} unparsable lines, more than {max_rejected}")
         return publish(good, layout, "bronze", table, run_id), rejected
@@ -471,6 +478,19 @@ def merged_bronze(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return bronze
 
 
+def incremental_run_id(spark: SparkSession, layout: Layout, load_ts: dt.datetime) -> str:
+    """The version name of the next incremental run, which sorts behind every earlier version and run.
+
+    Runs are numbered by the finished ones, so each has its own name whatever
+    ``load_ts`` is, and a stopped run is taken up under the same name.
+    """
+    handled = [name for name, _ in completed_slots(spark, layout.table_dir("ops", "landing_audit"), "run=")]
+    bases = [current_version(spark, layout, "bronze", t) for t in ("crm_sales_details", "crm_cust_info")]
+    earlier = [name.split("=", 1)[1] for name in handled] + [_run_of(path) for path in bases if path]
+    stamp = max([run_id_for(load_ts), *(run.split("-")[0] for run in earlier)])
+    return f"{stamp}-{len(handled) + 1:05d}"
+
+
 def incremental_refresh(
     spark: SparkSession,
     layout: Layout,
@@ -490,21 +510,18 @@ def incremental_refresh(
     gold are then rebuilt from the merged bronze, so every table equals a
     full rebuild from the merged inputs.
     """
-    run_id = run_id_for(load_ts)
-    audit_slot = layout.version_dir("ops", "landing_audit", run_id)
-    recorded = completed_attempt(spark, audit_slot)
-    if recorded is None:
-        seen = landed_files(spark, layout)
-        new_lines = landing_lines if seen is None else landing_lines.join(F.broadcast(seen), "file_name", "left_anti")
-    else:
-        # This run already recorded its deliveries: take the same files again.
-        done = spark.read.parquet(recorded).select("file_name").distinct()
-        new_lines = landing_lines.join(F.broadcast(done), "file_name", "left_semi")
+    run_id = incremental_run_id(spark, layout, load_ts)
+    seen = landed_files(spark, layout)
+    names = landing_lines.select("file_name").distinct()
+    fresh = names if seen is None else names.join(seen, "file_name", "left_anti")
+    # Written first: a run that is taken up again handles the same files, whatever has arrived since.
+    chosen, _ = write_once(fresh, layout.version_dir("ops", "landing_files", run_id))
+    new_lines = landing_lines.join(spark.read.parquet(chosen), "file_name", "left_semi")
     write_once(landing.ingest(new_lines, "sales_details", max_errors), layout.version_dir("bronze", SALES_UPDATES, run_id))
     write_once(landing.ingest(new_lines, "cust_info", max_errors), layout.version_dir("bronze", CUSTOMER_UPDATES, run_id))
     write_once(landing.quarantine_landing_lines(new_lines, max_errors), layout.version_dir("ops", "quarantine", run_id))
     # Written last: the run's files count as handled only once their rows are logged.
-    write_once(landing.landing_file_audit(new_lines, max_errors), audit_slot)
+    write_once(landing.landing_file_audit(new_lines, max_errors), layout.version_dir("ops", "landing_audit", run_id))
     current = merged_bronze(spark, layout)
     rows = [("bronze", t, current[t].count()) for t in TABLES]
     silver_audit = load_silver(spark, current, layout, run_id, as_of, load_ts)

@@ -20,6 +20,7 @@ FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
 _INTEGER = r"^-?[0-9]+$"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -29,6 +30,9 @@ def strip_carriage_return(line: Column) -> Column:
 
 
 def _parse_timestamp(text: Column) -> Column:
+    """A date with a time; a date alone is its midnight."""
+    text = F.when(text.rlike(_DATE), F.concat(text, F.lit(" 00:00:00"))).otherwise(text)
+
     def part(start: int, length: int) -> Column:
         return F.substr(text, F.lit(start), F.lit(length)).cast("int")
 
