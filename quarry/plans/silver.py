@@ -126,20 +126,6 @@ def silver_erp_px_cat_g1v2(bronze: DataFrame, load_ts: dt.datetime = LOAD_TS) ->
     return bronze.select("id", "cat", "subcat", "maintenance", load_stamp(load_ts))
 
 
-def build_silver(
-    bronze: dict[str, DataFrame], as_of: dt.date = AS_OF, load_ts: dt.datetime = LOAD_TS
-) -> dict[str, DataFrame]:
-    """All six silver tables from the six bronze tables, with one load timestamp."""
-    return {
-        "crm_cust_info": silver_crm_cust_info(bronze["crm_cust_info"], load_ts),
-        "crm_prd_info": silver_crm_prd_info(bronze["crm_prd_info"], load_ts),
-        "crm_sales_details": silver_crm_sales_details(bronze["crm_sales_details"], load_ts),
-        "erp_cust_az12": silver_erp_cust_az12(bronze["erp_cust_az12"], as_of, load_ts),
-        "erp_loc_a101": silver_erp_loc_a101(bronze["erp_loc_a101"], load_ts),
-        "erp_px_cat_g1v2": silver_erp_px_cat_g1v2(bronze["erp_px_cat_g1v2"], load_ts),
-    }
-
-
 # ---------------------------------------------------------------------------
 # The same tables in DuckDB SQL, for comparison in tests.
 

@@ -18,19 +18,20 @@ the ``ops`` layer.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.config import AS_OF, LOAD_TS, MAX_BAD_LINES, MAX_REJECTED_ROWS
 from quarry.plans import landing, quality, reports
-from quarry.plans.silver import build_silver
 from quarry.plans.star import Star
 from quarry.schemas import BRONZE, SILVER, TABLES
 from quarry.sources.delimited import parse_fields, split_fields
@@ -185,11 +186,22 @@ def _point_catalog(spark: SparkSession, layout: Layout, layer: str, table: str,
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
-def append_rows(df: DataFrame, layout: Layout, table: str) -> None:
-    """Append rows to an operations table (load audit, check history, set-aside lines)."""
-    df.write.mode("append").parquet(layout.table_dir("ops", table))
+def append_new(df: DataFrame, layout: Layout, table: str, keys: list[str], final: Column | None = None) -> None:
+    """Append the rows whose keys an operations table lacks, so that a run taken up again is recorded once.
+
+    Only recorded rows that meet ``final`` keep a new one out.
+    """
+    path = layout.table_dir("ops", table)
+    if _exists(df.sparkSession, path):
+        recorded = df.sparkSession.read.schema(df.schema).parquet(path)
+        recorded = recorded if final is None else recorded.where(final)
+        df = df.join(recorded.select(*keys).distinct(), keys, "left_anti").select(df.columns)
+    df.write.mode("append").parquet(path)
 
 
+# Ends the name of the empty version that a reset puts behind another.
+EMPTIED = "+empty"
+
 # -- layers --------------------------------------------------------------------
 
 
@@ -210,7 +222,8 @@ def create_layers(
     """Create the three namespaces and twelve empty typed tables; returns the column layout.
 
     Existing tables are dropped and recreated only when ``reset`` is set;
-    otherwise they, and their data, are left untouched.
+    otherwise they, and their data, are left untouched.  A reset publishes an
+    empty version behind the current one, so the older files stay where they are.
     """
     schemas = layer_schemas(bronze)
     for layer in LAYERS:
@@ -222,8 +235,9 @@ def create_layers(
         if not spark.catalog.tableExists(name):
             existing = current_version(spark, layout, layer, table)
             if existing is None or reset:
-                # An empty first version; with reset it becomes current only in the catalog.
-                empty, _ = write_once(spark.createDataFrame([], schema), layout.version_dir(layer, table, "00000000T000000"))
+                # "+" sorts behind the version it follows and before all later ones.
+                run_id = "00000000T000000" if existing is None else f"{_run_of(existing).removesuffix(EMPTIED)}{EMPTIED}"
+                empty, _ = write_once(spark.createDataFrame([], schema), layout.version_dir(layer, table, run_id))
                 _point_catalog(spark, layout, layer, table, empty)
             else:
                 _point_catalog(spark, layout, layer, table, existing)
@@ -265,13 +279,14 @@ def read_row_range(
 
 
 def _load_tables(
-    run_id: str, layer: str, tables: list[str], load: Callable[[str], tuple[int, int | None]]
-) -> tuple[list[tuple], list[Exception]]:
-    """Run ``load`` for every table as concurrent Spark jobs; audit rows in table order.
+    spark: SparkSession, layout: Layout, run_id: str, layer: str, tables: Sequence[str],
+    load: Callable[[str], tuple[int, int | None]],
+) -> DataFrame:
+    """Run ``load`` for every table as concurrent Spark jobs; returns their audit rows in table order.
 
     The tables are independent, so their jobs share the cluster instead of
-    queueing behind each other.  A failure is recorded for its table and
-    returned; the other tables still load.
+    queueing behind each other.  A failure does not keep the other tables from
+    loading.  It is recorded in the load audit, as every load is, and then raised.
     """
 
     def timed(table: str) -> tuple:
@@ -284,11 +299,12 @@ def _load_tables(
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         results = list(pool.map(timed, tables))
-    return [row for row, _ in results], [err for _, err in results if err is not None]
-
-
-def _audit_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, LOAD_AUDIT_SCHEMA)
+    audit = spark.createDataFrame([row for row, _ in results], LOAD_AUDIT_SCHEMA)
+    append_new(audit, layout, "load_audit", ["run_id", "layer", "table_name", "status"], F.col("status") == "ok")
+    failures = [err for _, err in results if err is not None]
+    if failures:
+        raise LoadError(f"{layer} load failed for {len(failures)} table(s)") from failures[0]
+    return audit
 
 
 def load_bronze(
@@ -324,12 +340,9 @@ def load_bronze(
             raise LoadError(f"{table}: {rejected} unparsable lines, more than {max_rejected}")
         return publish(good, layout, "bronze", table, run_id), rejected
 
-    audit, failures = _load_tables(run_id, "bronze", TABLES, load)
-    frame = _audit_frame(spark, audit)
-    append_rows(frame, layout, "load_audit")
-    if failures:
-        raise LoadError(f"bronze load failed for {len(failures)} table(s)") from failures[0]
-    return frame.select("layer", "table_name", "rows_loaded", "rows_rejected", "status", "seconds")
+    return _load_tables(spark, layout, run_id, "bronze", TABLES, load).select(
+        "layer", "table_name", "rows_loaded", "rows_rejected", "status", "seconds"
+    )
 
 
 # -- silver and gold -----------------------------------------------------------
@@ -344,15 +357,13 @@ def load_silver(
     load_ts: dt.datetime = LOAD_TS,
 ) -> DataFrame:
     """Full reload of the six silver tables from bronze, with one load timestamp."""
-    silver = build_silver(dict(bronze), as_of, load_ts)
-    audit, failures = _load_tables(
-        run_id, "silver", TABLES, lambda table: (publish(silver[table], layout, "silver", table, run_id), None)
-    )
-    frame = _audit_frame(spark, audit)
-    append_rows(frame, layout, "load_audit")
-    if failures:
-        raise LoadError(f"silver load failed for {len(failures)} table(s)") from failures[0]
-    return frame.select("layer", "table_name", "rows_loaded", "status", "seconds")
+    silver = Star(bronze, as_of, load_ts).silver
+
+    def load(table: str) -> tuple[int, None]:
+        return publish(silver[table], layout, "silver", table, run_id), None
+
+    audit = _load_tables(spark, layout, run_id, "silver", TABLES, load)
+    return audit.select("layer", "table_name", "rows_loaded", "status", "seconds")
 
 
 def _published_star(spark: SparkSession, layout: Layout, as_of: dt.date, load_ts: dt.datetime) -> Star:
@@ -368,31 +379,34 @@ def build_gold(star: Star, layout: Layout, run_id: str) -> DataFrame:
     Each dimension is built once and all other objects use it, so they share
     one set of surrogate keys.
     """
-    spark = star.dim_customers.sparkSession
-    objects = {
-        "dim_customers": star.dim_customers,
-        "dim_products": star.dim_products,
-        "fact_sales": star.fact_sales,
-        "report_customers": reports.report_customers(
+    spark = star.bronze["crm_sales_details"].sparkSession
+    build = {
+        "dim_customers": lambda: star.dim_customers,
+        "dim_products": lambda: star.dim_products,
+        "fact_sales": lambda: star.fact_sales,
+        "report_customers": lambda: reports.report_customers(
             star.fact_sales, star.dim_customers, star.as_of, star.customers_fit_broadcast
         ),
-        "report_products": reports.report_products(
+        "report_products": lambda: reports.report_products(
             star.fact_sales, star.dim_products, star.as_of, star.products_fit_broadcast
         ),
     }
-    # The dimensions are already materialised; the five writes run as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(objects)) as pool:
-        rows = list(pool.map(lambda item: publish(item[1], layout, "gold", item[0], run_id), objects.items()))
-    counts = list(zip(objects, rows))
-    return spark.createDataFrame(counts, "object_name string, row_count bigint")
 
+    building = Lock()
 
-def record_checks(counts: DataFrame, layout: Layout, run_id: str, ran_at: dt.datetime) -> None:
-    """Append violation counts with the run time to the check history."""
-    stamped = counts.select(
-        F.lit(run_id).alias("run_id"), F.lit(ran_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("ran_at"), "*"
-    )
-    append_rows(stamped, layout, "check_history")
+    def load(name: str) -> tuple[int, None]:
+        with building:  # the objects share parts that are to be built once; the writes run side by side
+            made = build[name]()
+        return publish(made, layout, "gold", name, run_id), None
+
+    audit = _load_tables(spark, layout, run_id, "gold", GOLD_OBJECTS, load)
+    return audit.select(F.col("table_name").alias("object_name"), F.col("rows_loaded").alias("row_count"))
+
+
+def record_checks(counts: DataFrame, layout: Layout, run_id: str) -> None:
+    """Append violation counts with the current time to the check history, once per run and check."""
+    stamped = counts.select(F.lit(run_id).alias("run_id"), F.localtimestamp().alias("ran_at"), "*")
+    append_new(stamped, layout, "check_history", ["run_id", "check_name"])
 
 
 def _layer_counts(spark: SparkSession, rows: list[tuple[str, str, int]]) -> DataFrame:
@@ -408,10 +422,11 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Source files to reports: layers, bronze, silver, silver checks, gold, gold checks.
 
-    Restartable: a stopped run started again with the same parameters skips
-    the versions it already completed and rewrites the rest.
+    Restartable: a stopped run started again skips the versions it already
+    completed and writes the rest.  After a finished run the next one reads
+    the source files anew, whatever its ``load_ts``.
     """
-    run_id = run_id_for(load_ts)
+    run_id = refresh_run_id(spark, layout, load_ts)
     create_layers(spark, layout, reset=False)
     bronze_audit = load_bronze(spark, source_dir, layout, run_id)
     bronze = {t: read_current(spark, layout, "bronze", t) for t in TABLES}
@@ -420,21 +435,28 @@ def refresh_warehouse(
     silver_counts = quality.violation_counts(
         quality.silver_check_counts(star.bronze, star.silver, as_of), quality.silver_check_names()
     )
-    record_checks(silver_counts, layout, run_id, load_ts)
+    record_checks(silver_counts, layout, run_id)
     gold_counts = build_gold(star, layout, run_id)
     gold_star = _gold_view(spark, layout)
     checks = quality.gold_check_counts(gold_star["fact_sales"], gold_star["dim_customers"], gold_star["dim_products"])
-    record_checks(quality.violation_counts(checks, quality.gold_check_names()), layout, run_id, load_ts)
+    record_checks(quality.violation_counts(checks, quality.gold_check_names()), layout, run_id)
     rows = [("bronze", r.table_name, r.rows_loaded) for r in bronze_audit.collect()]
     rows += [("silver", r.table_name, r.rows_loaded) for r in silver_audit.collect()]
     rows += [("gold", r.object_name, r.row_count) for r in gold_counts.collect()]
-    return _layer_counts(spark, rows)
+    counts = _layer_counts(spark, rows)
+    # Written last: its presence ends the run.
+    write_once(counts, layout.version_dir("ops", REFRESHES, run_id))
+    return counts
 
 
 def _gold_view(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return {name: read_current(spark, layout, "gold", name) for name in GOLD_OBJECTS}
 
 
+# The counts of every finished full refresh.
+REFRESHES = "refreshes"
+
+
 def landed_files(spark: SparkSession, layout: Layout) -> DataFrame | None:
     """File names of landing deliveries already handled in earlier runs, or None."""
     done = [path for _, path in completed_slots(spark, layout.table_dir("ops", "landing_audit"), "run=")]
@@ -478,17 +500,33 @@ def merged_bronze(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return bronze
 
 
+def _next_run_id(runs: list[str], load_ts: dt.datetime) -> str:
+    """A version name that sorts behind ``runs``: the latest load timestamp among them, then a running number."""
+    parts = [re.match(r"(\w+)(?:-(\d+))?", run).groups() for run in runs]
+    stamp = max([run_id_for(load_ts), *(stamp for stamp, _ in parts)])
+    return f"{stamp}-{max((int(number or 0) for _, number in parts), default=0) + 1:05d}"
+
+
+def _finished_runs(spark: SparkSession, layout: Layout) -> list[str]:
+    slots = [s for log in ("landing_audit", REFRESHES) for s in completed_slots(spark, layout.table_dir("ops", log), "run=")]
+    return [name.split("=", 1)[1] for name, _ in slots]
+
+
+def refresh_run_id(spark: SparkSession, layout: Layout, load_ts: dt.datetime) -> str:
+    """The version name of the next full refresh.
+
+    It follows the finished runs only, so a stopped refresh is taken up under the same name.
+    """
+    return _next_run_id(_finished_runs(spark, layout), load_ts)
+
+
 def incremental_run_id(spark: SparkSession, layout: Layout, load_ts: dt.datetime) -> str:
-    """The version name of the next incremental run, which sorts behind every earlier version and run.
+    """The version name of the next incremental run, which sorts behind every finished run and bronze version.
 
-    Runs are numbered by the finished ones, so each has its own name whatever
-    ``load_ts`` is, and a stopped run is taken up under the same name.
+    A stopped run has neither, so it is taken up under the same name.
     """
-    handled = [name for name, _ in completed_slots(spark, layout.table_dir("ops", "landing_audit"), "run=")]
     bases = [current_version(spark, layout, "bronze", t) for t in ("crm_sales_details", "crm_cust_info")]
-    earlier = [name.split("=", 1)[1] for name in handled] + [_run_of(path) for path in bases if path]
-    stamp = max([run_id_for(load_ts), *(run.split("-")[0] for run in earlier)])
-    return f"{stamp}-{len(handled) + 1:05d}"
+    return _next_run_id(_finished_runs(spark, layout) + [_run_of(path) for path in bases if path], load_ts)
 
 
 def incremental_refresh(

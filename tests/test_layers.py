@@ -19,7 +19,9 @@ def test_create_layers_keeps_data_unless_reset(spark):
     assert spark.table("t_bronze.erp_px_cat_g1v2").count() == 1
     warehouse.create_layers(spark, layout, reset=True)
     assert spark.table("t_bronze.erp_px_cat_g1v2").count() == 0
-    # The data itself is never deleted: the published version is still there.
+    assert warehouse.read_current(spark, layout, "bronze", "erp_px_cat_g1v2").count() == 0
+    warehouse.create_layers(spark, layout, reset=True)
+    assert warehouse.publish(rows, layout, "bronze", "erp_px_cat_g1v2", "20260101T000000-00001") == 1
     assert warehouse.read_current(spark, layout, "bronze", "erp_px_cat_g1v2").count() == 1
 
 
