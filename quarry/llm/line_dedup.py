@@ -4,8 +4,8 @@ A line goes when an earlier one equals it or is one edit away.  Two lines are
 one edit apart when they are equal after leaving out at most one character of
 each, so every line emits the hashes of all its variants with one character
 left out, and equal variants are joined.  Variants are made only for lines that
-share their first or second half with another line, as any two lines one edit
-apart do.
+share their first or second half with another line, and then all but a small
+part, as any two lines one edit apart do.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from quarry.session import reliable_checkpoint
 # Shorter lines are compared for equality only: one edit turns many a word into another.
 LEAST_EDITED_CHARS = 16
 
+# An edit touches one of so many parts of a line; the text around that part stays the same.
+PARTS = 16
+
 KEYS = ["key", "key2"]
 # Places of lines that are broadcast at most, some 16 bytes each; more are joined by a shuffle.
 BROADCAST_PLACES = 1_000_000
@@ -33,14 +36,33 @@ def _broadcast_if_small(by_document: DataFrame, places: str) -> DataFrame:
 def _halves(line: Column) -> Column:
     """Hashes of the line's two halves, for both ways to halve a line that may lack one character."""
     n = F.length(line)
-    sizes = F.array_distinct(F.array(F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")))
-    ends = F.flatten(F.transform(sizes, lambda size: F.array(
-        F.xxhash64(F.lit("first"), size, F.substring(line, F.lit(1), size)),
-        F.xxhash64(F.lit("last"), size, F.right(line, size)),
-    )))
+    sizes = [F.floor((n - 1) / 2).cast("int"), F.floor(n / 2).cast("int")]
+    ends = F.array_distinct(F.array(
+        *[F.xxhash64(F.lit("first"), size, F.substring(line, F.lit(1), size)) for size in sizes],
+        *[F.xxhash64(F.lit("last"), size, F.substring(line, n - size + 1, size)) for size in sizes],
+    ))
     return F.when(n >= LEAST_EDITED_CHARS, ends).otherwise(F.array().cast("array<bigint>"))
 
 
+def _around_parts(line: Column) -> Column:
+    """Hashes of the text around each part of the line, for both lengths of what it may share with another."""
+    n = F.length(line)
+
+    def around(shared: Column, part: Column) -> Column:
+        begin, end = (F.floor(at * shared / PARTS).cast("int") for at in (part, part + 1))
+        return F.xxhash64(shared, part, F.substring(line, F.lit(1), begin), F.right(line, shared - end))
+
+    parts = F.sequence(F.lit(0), F.lit(PARTS - 1))
+    return F.flatten(F.transform(F.array(n - 1, n), lambda shared: F.transform(parts, lambda part: around(shared, part))))
+
+
+def _alike(lines: DataFrame) -> DataFrame:
+    """The lines that equal another one around some part."""
+    around = lines.select(*KEYS, F.explode(_around_parts(F.col("line"))).alias("around"))
+    shared = around.groupBy("around").agg(F.count("*").alias("n")).where("n > 1").select("around")
+    return lines.join(around.join(shared, "around").select(*KEYS).distinct(), KEYS)
+
+
 def _variants(lines: DataFrame) -> DataFrame:
     """Each line's hash, and its hashes without the character at each place.
 
@@ -119,7 +141,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         )))
     )
     # Repeated rows of a document give its lines more than once.
-    near = _near_earlier(reliable_checkpoint(lines.dropDuplicates(KEYS))).withColumn("near", F.lit(True))
+    alike = reliable_checkpoint(_alike(reliable_checkpoint(lines.dropDuplicates(KEYS))))
+    near = _near_earlier(alike).withColumn("near", F.lit(True))
 
     marked = distinct.join(near, KEYS, "left").where("n > 1 or near").select(*KEYS, "near", "first")
     dropped = (
