@@ -8,9 +8,11 @@ that score like those, such as a card number with a typing error, are added.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarry.llm.spans import find_all, of_kind
@@ -117,6 +119,18 @@ def _feature_vector(code: Column) -> Column:
     return array_to_vector(F.array(*values))
 
 
+def _lowest_score(rows: list[Row]) -> float | None:
+    """The lowest score above which enough proposals had passed; those with equal scores are taken together."""
+    passed = proposals = 0.0
+    threshold = None
+    for score, equal in itertools.groupby(sorted(rows, key=lambda r: -r.score), key=lambda r: r.score):
+        for r in equal:
+            passed, proposals = passed + r.n * r.label, proposals + r.n
+        if passed >= LEAST_PRECISION * proposals:
+            threshold = score
+    return threshold
+
+
 def selected_codes(proposed: DataFrame) -> list[int]:
     """Feature codes whose proposals are added.
 
@@ -148,12 +162,7 @@ def selected_codes(proposed: DataFrame) -> list[int]:
     chosen = []
     for generator in range(FEATURES["generator"]):
         own = [r for r in rows if r.code // combinations == generator]
-        passed = proposals = 0.0
-        threshold = None
-        for r in sorted((r for r in own if r.half == 1), key=lambda r: (-r.score, -r.label)):
-            passed, proposals = passed + r.n * r.label, proposals + r.n
-            if passed >= LEAST_PRECISION * proposals:
-                threshold = r.score
+        threshold = _lowest_score([r for r in own if r.half == 1])
         if threshold is not None:
             chosen += {r.code for r in own if r.score >= threshold}
     return sorted(chosen)

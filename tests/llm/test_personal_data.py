@@ -15,6 +15,11 @@ def luhn(digits):
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
 
 
+def card(rng):
+    digits = "4" + "".join(rng.choices("0123456789", k=14))
+    return digits + next(c for c in "0123456789" if luhn(digits + c))
+
+
 def plain_spans(text):
     def digits(m):
         return re.sub("[^0-9]", "", m[0])
@@ -40,12 +45,11 @@ def test_validated_spans_equal_plain_search(spark):
 def test_a_card_number_with_a_typing_error_is_added_but_a_date_is_not(spark):
     rng = random.Random(5)
 
-    def card():
-        digits = "4" + "".join(rng.choices("0123456789", k=14))
-        digits += next(c for c in "0123456789" if luhn(digits + c))
+    def spaced_card():
+        digits = card(rng)
         return " ".join(digits[i : i + 4] for i in range(0, 16, 4))
 
-    texts = [f"my card: {card()} thanks {i}" for i in range(300)] + [f"on 2024-05-{10 + i % 20} at 10-20-30" for i in range(300)]
+    texts = [f"my card: {spaced_card()} thanks {i}" for i in range(300)] + [f"on 2024-05-{10 + i % 20} at 10-20-30" for i in range(300)]
     texts += ["my card: 4111 1111 1111 1112 thanks", "on 2024-05-09 at 11-22-33"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in pd.find_personal_data(docs).collect()}
@@ -53,5 +57,15 @@ def test_a_card_number_with_a_typing_error_is_added_but_a_date_is_not(spark):
     assert not found[601].spans and not found[300].spans
 
 
+def test_numbers_are_not_added_where_a_third_of_their_like_are_no_cards(spark):
+    # Made-up card numbers; every third has a wrong last digit.
+    rng = random.Random(7)
+    cards = [card(rng) for _ in range(300)]
+    numbers = [c[:-1] + str((int(c[-1]) + 1) % 10) if i % 3 == 0 else c for i, c in enumerate(cards)]
+    docs = spark.createDataFrame([(i, f"no {n} on {i}, 2024-05-10") for i, n in enumerate(numbers)], "doc_id long, text string")
+    for r in pd.find_personal_data(docs).collect():
+        assert [tuple(s) for s in r.spans] == ([] if r.doc_id % 3 == 0 else [(pd.CARD, 3, 19)])
+
+
 def test_no_documents(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
