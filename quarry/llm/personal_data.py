@@ -1,9 +1,11 @@
 """Personal data in texts: e-mail addresses, IP addresses, card and phone numbers.
 
 What passes a strict rule is always reported.  Looser generators also propose
-whatever resembles an address or a number.  Boosted trees learn from all
-documents which formats and surroundings go with a passed rule, and proposals
-that score like those, such as a card number with a typing error, are added.
+whatever resembles an address or a number, and the parts of numbers that stand
+next to each other, which the strict rules take for one.  Boosted trees learn
+from all documents which formats and surroundings go with a passed rule, and
+proposals that score like those, such as a card number with a typing error, are
+added; of overlapping ones the best.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-
 
 LOOSE_EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z0-9-]++)*+"
 LOOSE_NUMBER = r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+"
+# A group of digits in a loose number, with what separates it from the next one.
+DIGIT_GROUP = r"[+(]?[0-9]++(?:[\x20)./-]|\((?![0-9]))*+"
+# Digits of a part of a loose number: from the least that such a number has to one more than a card number.
+PART_DIGITS = (7, 20)
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|contact|mail|card|visa|account|host|server|ip)\W{0,3}$"
 CONTEXT_CHARS = 16
 
@@ -75,8 +81,42 @@ def validated_spans(text: Column) -> Column:
     return F.concat(*[_strict(text, kind) for kind in STRICT])
 
 
+def _parts(run: Column) -> Column:
+    """The loose number itself and every sequence of its digit groups that is as long as a number: (start, end, found)."""
+    least, most = PART_DIGITS
+
+    def beginning(groups: Column) -> Column:
+        """Parts that begin with the first of the groups; those as long as a card number, with its first digit."""
+        start = run["start"] + groups[0]["start"]
+        joined = F.transform(F.sequence(F.lit(1), F.size(groups)), lambda n: F.regexp_replace(
+            F.array_join(F.transform(F.slice(groups, 1, n), lambda g: g["found"]), ""), "[^0-9]+$", ""
+        ))
+        sized = F.filter(joined, lambda found: F.length(_digits(found)).between(least, most))
+        return F.transform(sized, lambda found: F.struct(
+            (start + F.when((F.length(_digits(found)) > 15) & found.rlike("^[+(]"), 1).otherwise(0)).alias("start"),
+            (start + F.length(found)).alias("end"),
+            F.when(F.length(_digits(found)) > 15, F.regexp_replace(found, "^[+(]", "")).otherwise(found).alias("found"),
+        ))
+
+    # As the only element of an array, the groups are found once and not again for each part.
+    groups = F.array(find_all(run["found"], DIGIT_GROUP))
+    parts = F.flatten(F.flatten(F.transform(groups, lambda all_groups: F.transform(
+        all_groups, lambda _, i: beginning(F.slice(all_groups, i + 1, most))
+    ))))
+    return F.when(F.length(_digits(run["found"])) > most, F.array_append(parts, run)).otherwise(parts)
+
+
+def _passes(found: Column) -> Column:
+    """Whether a number would pass a strict rule if it stood alone."""
+
+    def alone(kind: int) -> Column:
+        return found.rlike(f"^(?:{STRICT[kind][0]})$") & VALID[kind](found)
+
+    return F.when(F.length(_digits(found)) > 15, alone(CARD)).otherwise(alone(PHONE))
+
+
 def _proposals(text: Column) -> Column:
-    """Loose matches with their features as one number."""
+    """Loose matches with their features, and whether they would pass alone, as one number."""
 
     def described(generator: int):
         def describe(place: Column) -> Column:
@@ -96,23 +136,28 @@ def _proposals(text: Column) -> Column:
             code = F.lit(0)
             for name, size in FEATURES.items():
                 code = code * size + values[name]
+            # The strict rule sees every address, as nothing merges two of them.
+            code = code * 2 + (F.lit(0) if generator == 0 else _passes(found).cast("int"))
             number = F.when(values["digits"] > 15, CARD).otherwise(PHONE)
             kind = F.lit(EMAIL) if generator == 0 else number
             return F.struct(kind.alias("kind"), place["start"].alias("start"), place["end"].alias("end"), code.alias("code"))
 
         return describe
 
-    return F.concat(
-        F.transform(find_all(text, LOOSE_EMAIL), described(0)), F.transform(find_all(text, LOOSE_NUMBER), described(1))
-    )
+    numbers = F.flatten(F.transform(find_all(text, LOOSE_NUMBER), _parts))
+    return F.concat(F.transform(find_all(text, LOOSE_EMAIL), described(0)), F.transform(numbers, described(1)))
 
 
 def _same_place(a: Column, b: Column) -> Column:
     return (a["start"] == b["start"]) & (a["end"] == b["end"])
 
 
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
 def _feature_vector(code: Column) -> Column:
-    values, below = [], 1
+    values, below = [], 2
     for size in reversed(FEATURES.values()):
         values.append((F.floor(code / below) % size).cast("double"))
         below *= size
@@ -132,13 +177,19 @@ def _lowest_score(rows: list[Row]) -> float | None:
 
 
 def selected_codes(proposed: DataFrame) -> list[int]:
-    """Feature codes whose proposals are added.
+    """Codes whose proposals are added, the best first.
 
     Trees are boosted on the table of codes of half of the documents.  On the
     other half, the threshold of each generator is the lowest score above which
-    enough proposals had passed a strict rule.
+    enough proposals had passed a strict rule.  Numbers that would pass alone
+    have a threshold of their own, from the others that would.  Those of them
+    that no strict match touches were merged with a neighbour: they tell nothing
+    about their format, and are only scored.
     """
-    label = F.exists("validated", lambda v: _same_place(v, F.col("p"))).cast("int")
+    p = F.col("p")
+    label = F.when(F.exists("validated", lambda v: _same_place(v, p)), 1).when(
+        (p["code"] % 2 == 0) | F.exists("validated", lambda v: _overlap(v, p)), 0
+    )
     table = (
         proposed.select("half", "validated", F.explode("proposals").alias("p"))
         .select("half", F.col("p.code").alias("code"), label.alias("label"))
@@ -148,24 +199,26 @@ def selected_codes(proposed: DataFrame) -> list[int]:
         .persist()
     )
     try:
-        learned = table.where("half = 0")
+        learned = table.where("half = 0 and label is not null")
         if learned.select("label").distinct().count() < 2:
             return []
         model = GBTClassifier(labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=7).fit(learned)
         scored = model.transform(table).select("half", "code", "label", "n", vector_to_array("probability")[1].alias("score"))
-        rows = scored.collect()  # at most four rows for each combination of features
+        rows = scored.collect()  # at most ten rows for each combination of features
     finally:
         table.unpersist()
-    combinations = 1
+    combinations = 2
     for size in list(FEATURES.values())[1:]:
         combinations *= size
-    chosen = []
+    chosen = {}
     for generator in range(FEATURES["generator"]):
         own = [r for r in rows if r.code // combinations == generator]
-        threshold = _lowest_score([r for r in own if r.half == 1])
-        if threshold is not None:
-            chosen += {r.code for r in own if r.score >= threshold}
-    return sorted(chosen)
+        tested = [r for r in own if r.half == 1 and r.label is not None]
+        for passes, among in ((0, tested), (1, [r for r in tested if r.code % 2])):
+            threshold = _lowest_score(among)
+            if threshold is not None:
+                chosen |= {r.code: (-passes, -r.score, r.code) for r in own if r.code % 2 == passes and r.score >= threshold}
+    return sorted(chosen, key=chosen.get)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -184,11 +237,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
     codes = F.array(*map(F.lit, selected_codes(proposed))).cast("array<int>")
 
-    def added(p: Column) -> Column:
-        overlaps = F.exists("validated", lambda v: (v["start"] < p["end"]) & (p["start"] < v["end"]))
-        return F.array_contains(codes, p["code"]) & ~overlaps
+    ranked = F.transform("proposals", lambda p: F.struct(
+        F.array_position(codes, p["code"]).alias("rank"), p["start"].alias("start"), p["end"].alias("end"), p["kind"].alias("kind")
+    ))
+    candidates = F.filter(ranked, lambda p: (p["rank"] > 0) & ~F.exists("validated", lambda v: _overlap(v, p)))
 
-    more = F.transform(
-        F.filter("proposals", added), lambda p: F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end"))
-    )
+    def add(taken: Column, p: Column) -> Column:
+        rivals = F.exists(taken, lambda t: _overlap(t, p) & ((t["kind"] == EMAIL) == (p["kind"] == EMAIL)))
+        place = F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end"))
+        return F.when(rivals, taken).otherwise(F.array_append(taken, place))
+
+    more = F.aggregate(F.array_sort(candidates), F.array().cast("array<struct<kind:int,start:int,end:int>>"), add)
     return proposed.select("doc_id", "validated", F.array_sort(F.concat("validated", more)).alias("spans"))

@@ -67,5 +67,20 @@ def test_numbers_are_not_added_where_a_third_of_their_like_are_no_cards(spark):
         assert [tuple(s) for s in r.spans] == ([] if r.doc_id % 3 == 0 else [(pd.CARD, 3, 19)])
 
 
+def test_numbers_next_to_each_other_are_found_one_by_one(spark):
+    # Made-up card and phone numbers; every third card number has a wrong last digit.
+    rng = random.Random(9)
+    cards = [card(rng) for _ in range(300)]
+    numbers = [c[:-1] + str((int(c[-1]) + 1) % 10) if i % 3 == 0 else c for i, c in enumerate(cards)]
+    texts = [f"no {n} or +1 (826) 555-{1000 + i}, 2024-05-10" for i, n in enumerate(numbers)]
+    texts += [f"no {cards[1]} {cards[2]} or", "no +1 (826) 555-4081 190.137.223.204 or", f"no 12 {cards[1]} or", f"no {cards[1]} {numbers[0]} or"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in pd.find_personal_data(docs).collect()}
+    assert found[300] == [(pd.CARD, 3, 19), (pd.CARD, 20, 36)]
+    assert found[301] == [(pd.IP, 21, 36), (pd.PHONE, 3, 20)]
+    assert found[302] == [(pd.CARD, 6, 22)] and found[303] == [(pd.CARD, 3, 19)]
+    assert found[0] == [(pd.PHONE, 23, 40)] and found[1] == [(pd.CARD, 3, 19), (pd.PHONE, 23, 40)]
+
+
 def test_no_documents(spark):
     assert pd.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
