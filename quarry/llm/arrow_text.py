@@ -13,7 +13,11 @@ STEP_BYTES = 4 << 20
 
 
 def text_steps(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with at most ``max_bytes`` of text each (a longer text comes alone)."""
+    """Slices of the batches with at most ``max_bytes`` of text each (a longer text comes alone).
+
+    Python workers outlive their tasks, so memory that Arrow keeps for reuse is
+    given back at the end.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -23,6 +27,7 @@ def text_steps(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(first, last - first)
             first, before = last, int(ends[last - 1])
+    pa.default_memory_pool().release_unused()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:

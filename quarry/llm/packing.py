@@ -30,9 +30,9 @@ SEQUENCE_LENGTH = 2048
 # Id written after each document.
 SEPARATOR_ID = 0
 # Texts in each generation of ids that a Python worker remembers.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 60_000
 # Text encoded in one step: the longer, the more words repeat in it.
-STEP_BYTES = 16 << 20
+STEP_BYTES = 8 << 20
 
 
 # Texts of these characters alone, and how the tokenizer splits them once they are in lower case.
@@ -72,9 +72,7 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer = _tokenizer(tokenizer_file)
         self.parts = Remembered(self._latin_part)
 
     def encode(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -102,9 +100,12 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> TextEncoder:
-    return TextEncoder(tokenizer_file)
+@functools.lru_cache(maxsize=1)
+def _tokenizer(tokenizer_file: str):
+    """Read once per Python worker.  What an encoder remembers goes with its partition."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
 
 
 def tokenized_pieces(
@@ -120,7 +121,7 @@ def tokenized_pieces(
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(fields).fields])
 
     def pieces(batches):
-        encoder = _encoder(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file)
         part, seen = TaskContext.get().partitionId(), np.zeros(sequence_length + 1, np.int64)
         end, width = _packed([SEPARATOR_ID]), 4 * sequence_length
         for step in text_steps(batches, "text", STEP_BYTES):
