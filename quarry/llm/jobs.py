@@ -7,9 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontaminate, line_dedup, packing, personal_data, quality, secrets, simhash, spans, toxicity, warc
+from quarry.llm import (
+    decontaminate,
+    line_dedup,
+    packing,
+    personal_data,
+    prefix_trie,
+    quality,
+    secrets,
+    simhash,
+    spans,
+    token_alignment,
+    toxicity,
+    url_filters,
+    warc,
+)
 from quarry.session import run_folder
 
+# Sites that crawled pages may come from, or not.
+SITE_RULES = [
+    url_filters.UrlRule(url_filters.BLOCK, "net/"),
+    url_filters.UrlRule(url_filters.ALLOW, "example.net/en/"),
+    url_filters.UrlRule(url_filters.BLOCK, "example.com/de/"),
+    url_filters.UrlRule(url_filters.ALLOW, "org/fr/"),
+]
 # Labelled documents whose id has this remainder are kept out of training.
 FOLDS = 5
 
@@ -98,3 +119,29 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         warc.page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         warc.page_id("refers_to").alias("refers_to"),
     )
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the trie of conversations, with a digest of the conversations that end there."""
+    trie = prefix_trie.conversation_trie(turns, conversations)
+    digests = prefix_trie.joined_digests(trie.ends)
+    return trie.nodes.join(digests, "node", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with how its tokens under two tokenizers are aligned, and a digest of the groups."""
+    tokenizers = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), *tokenizers)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with the host and path of its address, and whether it is allowed."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filters.judge_urls(pages, SITE_RULES).drop("url")
