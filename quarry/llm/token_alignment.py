@@ -14,6 +14,7 @@ up only the pairs it has.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from collections.abc import Iterator
@@ -26,15 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.arrow_text import text_steps, texts
+from quarry.llm.arrow_text import text_steps
 from quarry.session import run_folder
 
 # Text of one block; its different words and links stay in memory.
 BLOCK_BYTES = 16 << 20
 # Words joined for one call of a tokenizer.
 WORDS_A_CALL = 500
-# A space and what follows it, up to the next space behind a character that is none.  A single last space stays with its word.
-WORD = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?")
+# What follows a space, up to the next space behind a character that is none.  A single last space stays with its word.
+WORD = re.compile(r" ([^ ]*(?:(?<=\s) [^ ]*)*(?: \Z)?)")
 
 
 class ByteLevelTokenizer:
@@ -66,15 +67,15 @@ class ByteLevelTokenizer:
         self.encoding = tiktoken.Encoding(path, pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, words: list[str]) -> Iterator[list[int]]:
-        """Ids of words that begin with a space; one list may hold those of several words in a row."""
-        joined: list[str] = []
+        """Ids of words with a space before each; one list may hold those of several words in a row."""
+        joined = [""]
         for word in words:
             joined.append(word)
             # White space at the end would run into the next word.
-            if len(joined) == WORDS_A_CALL or word[-1].isspace():
-                yield self.encoding.encode_ordinary("".join(joined))
-                joined = []
-        yield self.encoding.encode_ordinary("".join(joined))
+            if len(joined) > WORDS_A_CALL or not word or word[-1].isspace():
+                yield self.encoding.encode_ordinary(" ".join(joined))
+                joined = [""]
+        yield self.encoding.encode_ordinary(" ".join(joined))
 
 
 class PieceTokenizer:
@@ -92,7 +93,13 @@ class PieceTokenizer:
 
     def encode(self, words: list[str]) -> Iterator[list[int]]:
         for first in range(0, len(words), WORDS_A_CALL):
-            yield from self.model.encode([w[1:] for w in words[first : first + WORDS_A_CALL]], num_threads=1)
+            yield from self.model.encode(words[first : first + WORDS_A_CALL], num_threads=1)
+
+
+@functools.lru_cache(maxsize=1)
+def _tokenizers(tokenizer_a: str, tokenizer_b: str) -> tuple[ByteLevelTokenizer, PieceTokenizer]:
+    """Read once per Python worker."""
+    return ByteLevelTokenizer(tokenizer_a), PieceTokenizer(tokenizer_b)
 
 
 def coalesce(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +144,7 @@ class WordAligner:
         if not words:
             return
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        whole = [w.encode() for w in words]
+        whole = [b" " + w.encode() for w in words]
         valid = np.ones(len(words), bool)
         tokens = [np.array([i for ids in side.encode(words) for i in ids], np.int64) for side in (self.a, self.b)]
         for side, ids in zip((self.a, self.b), tokens):
@@ -199,8 +206,7 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, block_byte
     def aligned(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow = to_arrow_schema(schema)
-        tokenizers = ByteLevelTokenizer(tokenizer_a), PieceTokenizer(tokenizer_b)
+        arrow, tokenizers = to_arrow_schema(schema), _tokenizers(tokenizer_a, tokenizer_b)
         block = TaskContext.get().partitionId() << 32
 
         def rows(**columns) -> pa.RecordBatch:
@@ -260,13 +266,31 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, pa.int32()))
 
 
+def _split_words(column: pa.Array) -> pa.ListArray:
+    """Each text's words; null and empty texts have none."""
+    column = pc.fill_null(column, "")
+    split = pc.split_pattern(column, " ")
+    coded = split.flatten().dictionary_encode()
+    # Behind white space, a space is part of the same word.
+    joined = np.array([not w or w[-1].isspace() for w in coded.dictionary.to_pylist()], bool)[coded.indices.to_numpy()]
+    by_hand = np.flatnonzero(_between(joined, np.asarray(split.offsets) - split.offsets[0].as_py()))
+    if not len(by_hand):
+        return split
+    found = [WORD.findall(" " + t) if t else [] for t in column.take(pa.array(by_hand)).to_pylist()]
+    order = np.arange(len(column))
+    order[by_hand] = len(column) + np.arange(len(by_hand))
+    return pa.concat_arrays([split, pa.array(found, split.type)]).take(pa.array(order))
+
+
 def _align_step(words: WordAligner, links: _BlockLinks, step: pa.RecordBatch) -> dict[str, object]:
     """The columns of a step's documents."""
-    split = [WORD.findall(" " + t) if t else [] for t in texts(step, "text")]
-    words.add([w for w in dict.fromkeys(w for s in split for w in s) if w not in words.number])
+    split = _split_words(step.column("text"))
+    coded = split.flatten().dictionary_encode()
+    different = coded.dictionary.to_pylist()
+    words.add([w for w in different if w not in words.number])
     links.extend(words.pair_keys)
-    numbers = np.fromiter((words.number[w] for s in split for w in s), np.int64)
-    ends = np.cumsum([0, *map(len, split)])
+    numbers = np.array([words.number[w] for w in different], np.int64)[coded.indices.to_numpy()]
+    ends = np.asarray(split.offsets) - split.offsets[0].as_py()
     # A text with a word that a tokenizer changes has no tokens.
     kept = _between(words.figures[numbers, 0] == 0, ends) == 0
     numbers = numbers[np.repeat(kept, np.diff(ends))]
