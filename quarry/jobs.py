@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import analytics, landing, quality, reports
+from quarry.plans import analytics, backlog, changes, landing, products, quality, reports
 from quarry.plans.star import Star
 from quarry.sources.tables import read_large_table
 
@@ -163,6 +163,36 @@ def approx_customers_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_customers_by_year(_star(spark, folder).fact_sales)
 
 
+def product_margin_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly margin per product at the cost valid on each order date."""
+    silver = _star(spark, folder).silver
+    return products.product_margin_by_year(silver["crm_sales_details"], silver["crm_prd_info"])
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share orders, for cross-selling."""
+    return products.products_bought_together(_star(spark, folder).bronze["crm_sales_details"])
+
+
+def order_backlog_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders not yet shipped on each day, for planning shipments."""
+    return backlog.order_backlog_by_day(_star(spark, folder).silver["crm_sales_details"])
+
+
+def customer_retention_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each segment's customers still ordering 6 and 12 months after their first order."""
+    from quarry.plans import customers
+
+    return customers.customer_retention_by_segment(_star(spark, folder).fact_sales)
+
+
+def customer_repurchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each customer is to order again within six months."""
+    from quarry.plans import customers
+
+    return customers.customer_repurchase_scores(_star(spark, folder).fact_sales)
+
+
 # Reports --------------------------------------------------------------------
 
 
@@ -305,6 +335,22 @@ def merge_landing_customers(spark: SparkSession, folder: str) -> DataFrame:
     return landing.merge_landing_customers(star.bronze["crm_cust_info"], _landing(spark, folder), star.load_ts)
 
 
+def _landed_star(spark: SparkSession, folder: str) -> Star:
+    """The warehouse as it is once the landing files are applied."""
+    star = _star(spark, folder)
+    return Star(landing.merged_tables(star.bronze, _landing(spark, folder)), star.as_of, star.load_ts)
+
+
+def customer_segment_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose segment changes through the landing files."""
+    return changes.customer_segment_changes(_star(spark, folder), _landed_star(spark, folder))
+
+
+def sales_reconciliation_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """What landing files, repairs and repeated dimension rows add to each month's source sales."""
+    return changes.sales_reconciliation_by_month(_star(spark, folder), _landed_star(spark, folder))
+
+
 # Layer loads ----------------------------------------------------------------
 
 
@@ -319,9 +365,9 @@ def create_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Layers and twelve empty tables in a new warehouse folder; bronze typed as the given tables."""
     from quarry.plans import warehouse
     from quarry.schemas import TABLES
-    from quarry.sources.tables import read_table
+    from quarry.sources.tables import table_path
 
-    bronze = {t: read_table(spark, folder, t).schema for t in TABLES}
+    bronze = {t: spark.read.parquet(table_path(folder, t)).schema for t in TABLES}
     return warehouse.create_layers(spark, _scratch_layout(spark, "layers"), reset=False, bronze=bronze)
 
 
@@ -343,6 +389,15 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.build_gold(_star(spark, folder), _scratch_layout(spark, "gold"), warehouse.run_id_for(LOAD_TS))
 
 
+def flat_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales table, published into a new warehouse folder."""
+    from quarry.config import LOAD_TS
+    from quarry.plans import warehouse
+
+    layout = _scratch_layout(spark, "flat-sales")
+    return warehouse.publish_flat_sales(_star(spark, folder), layout, warehouse.run_id_for(LOAD_TS))
+
+
 # Planning -------------------------------------------------------------------
 
 

@@ -159,6 +159,25 @@ def fact_sales(
     )
 
 
+def flat_sales(
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    broadcast_customers: bool | None = None,
+    broadcast_products: bool | None = None,
+) -> DataFrame:
+    """Every fact row with the attributes of its customer and product, in one wide table.
+
+    Keys are unique in their dimension, so no row is lost or repeated; the
+    columns of a dimension are NULL where its key is.
+    """
+    spread = ["order_number"]
+    wide = left_join_small(fact, customers, "customer_key", broadcast_customers, salt_by=spread)
+    wide = left_join_small(wide, products, "product_key", broadcast_products, salt_by=spread)
+    measures = [c for c in FACT_SALES_COLUMNS if not c.endswith("_key")]
+    return wide.select(*measures, *DIM_CUSTOMERS_COLUMNS, *DIM_PRODUCTS_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # The same objects in DuckDB SQL, as WITH items after the silver ones.
 
@@ -220,3 +239,9 @@ def with_gold(select: str) -> str:
 DIM_CUSTOMERS_SQL = with_gold("SELECT " + ", ".join(DIM_CUSTOMERS_COLUMNS) + " FROM dim_customers")
 DIM_PRODUCTS_SQL = with_gold("SELECT " + ", ".join(DIM_PRODUCTS_COLUMNS) + " FROM dim_products")
 FACT_SALES_SQL = with_gold("SELECT * FROM fact_sales")
+FLAT_SALES_SQL = with_gold(f"""
+SELECT {", ".join("f." + c for c in FACT_SALES_COLUMNS if not c.endswith("_key"))},
+       f.customer_key, c.* EXCLUDE (customer_key), f.product_key, p.* EXCLUDE (product_key)
+FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+LEFT JOIN dim_products p ON f.product_key = p.product_key
+""")

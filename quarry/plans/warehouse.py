@@ -18,6 +18,7 @@ the ``ops`` layer.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import re
 import time
 import uuid
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.config import AS_OF, LOAD_TS, MAX_BAD_LINES, MAX_REJECTED_ROWS
-from quarry.plans import landing, quality, reports
+from quarry.plans import gold, landing, quality, reports
 from quarry.plans.star import Star
 from quarry.schemas import BRONZE, SILVER, TABLES
 from quarry.sources.delimited import parse_fields, split_fields
@@ -403,6 +404,15 @@ def build_gold(star: Star, layout: Layout, run_id: str) -> DataFrame:
     return audit.select(F.col("table_name").alias("object_name"), F.col("rows_loaded").alias("row_count"))
 
 
+def publish_flat_sales(star: Star, layout: Layout, run_id: str) -> DataFrame:
+    """Publish the wide sales table of the gold layer in place of its earlier version; returns it."""
+    flat = gold.flat_sales(
+        star.fact_sales, star.dim_customers, star.dim_products, star.customers_fit_broadcast, star.products_fit_broadcast
+    )
+    publish(flat, layout, "gold", "flat_sales", run_id)
+    return read_current(flat.sparkSession, layout, "gold", "flat_sales")
+
+
 def record_checks(counts: DataFrame, layout: Layout, run_id: str) -> None:
     """Append violation counts with the current time to the check history, once per run and check."""
     stamped = counts.select(F.lit(run_id).alias("run_id"), F.localtimestamp().alias("ran_at"), "*")
@@ -453,16 +463,39 @@ def _gold_view(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return {name: read_current(spark, layout, "gold", name) for name in GOLD_OBJECTS}
 
 
+# The bronze table that each source of landing files adds to.
+LANDING_TABLES = {"sales_details": "crm_sales_details", "cust_info": "crm_cust_info"}
+# Landing files taken back after they were loaded.
+WITHDRAWN = "withdrawn_files"
+# Finished rebuilds without such a file.
+WITHDRAWALS = "withdrawals"
+
 # The counts of every finished full refresh.
 REFRESHES = "refreshes"
 
 
 def landed_files(spark: SparkSession, layout: Layout) -> DataFrame | None:
-    """File names of landing deliveries already handled in earlier runs, or None."""
-    done = [path for _, path in completed_slots(spark, layout.table_dir("ops", "landing_audit"), "run=")]
-    if not done:
-        return None
-    return spark.read.parquet(*done).select("file_name").distinct()
+    """File names of landing deliveries that bronze holds already, or that were withdrawn; None without any.
+
+    A reloaded bronze table does not hold what was landed before it, so those
+    files are taken in again.
+    """
+    audits = completed_slots(spark, layout.table_dir("ops", "landing_audit"), "run=")
+    found = []
+    for source, table in LANDING_TABLES.items():
+        base = current_version(spark, layout, "bronze", table)
+        paths = [path for name, path in audits if base is None or name.split("=", 1)[1] > _run_of(base)]
+        if paths:
+            found.append(spark.read.parquet(*paths).where(F.col("source") == source).select("file_name"))
+    if withdrawn := withdrawn_files(spark, layout):
+        found.append(spark.createDataFrame([(name,) for name in withdrawn], "file_name string"))
+    return functools.reduce(DataFrame.unionByName, found).distinct() if found else None
+
+
+def withdrawn_files(spark: SparkSession, layout: Layout) -> list[str]:
+    """Names of withdrawn landing files: one row per decision of an operator."""
+    paths = [path for _, path in completed_slots(spark, layout.table_dir("ops", WITHDRAWN), "file=")]
+    return [r.file_name for r in spark.read.parquet(*paths).collect()] if paths else []
 
 
 # Append-only logs of ingested landing rows, applied to bronze when it is read.
@@ -475,10 +508,13 @@ def _run_of(version: str) -> str:
 
 
 def _log_after(spark: SparkSession, layout: Layout, log: str, after_run: str) -> DataFrame | None:
-    """Rows of an update log written by runs later than ``after_run``, or None."""
+    """Rows of an update log written by runs later than ``after_run``, but for withdrawn files; None without any."""
     slots = completed_slots(spark, layout.table_dir("bronze", log), "run=")
     paths = [path for name, path in slots if name.split("=", 1)[1] > after_run]
-    return spark.read.parquet(*paths) if paths else None
+    if not paths:
+        return None
+    rows, withdrawn = spark.read.parquet(*paths), withdrawn_files(spark, layout)
+    return rows.where(~F.col("file_name").isin(withdrawn)) if withdrawn else rows
 
 
 def merged_bronze(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
@@ -508,7 +544,7 @@ def _next_run_id(runs: list[str], load_ts: dt.datetime) -> str:
 
 
 def _finished_runs(spark: SparkSession, layout: Layout) -> list[str]:
-    slots = [s for log in ("landing_audit", REFRESHES) for s in completed_slots(spark, layout.table_dir("ops", log), "run=")]
+    slots = [s for log in ("landing_audit", REFRESHES, WITHDRAWALS) for s in completed_slots(spark, layout.table_dir("ops", log), "run=")]
     return [name.split("=", 1)[1] for name, _ in slots]
 
 
@@ -560,6 +596,11 @@ def incremental_refresh(
     write_once(landing.quarantine_landing_lines(new_lines, max_errors), layout.version_dir("ops", "quarantine", run_id))
     # Written last: the run's files count as handled only once their rows are logged.
     write_once(landing.landing_file_audit(new_lines, max_errors), layout.version_dir("ops", "landing_audit", run_id))
+    return _rebuild(spark, layout, run_id, as_of, load_ts)
+
+
+def _rebuild(spark: SparkSession, layout: Layout, run_id: str, as_of: dt.date, load_ts: dt.datetime) -> DataFrame:
+    """Silver and gold from the merged bronze tables; returns the row counts of all layers."""
     current = merged_bronze(spark, layout)
     rows = [("bronze", t, current[t].count()) for t in TABLES]
     silver_audit = load_silver(spark, current, layout, run_id, as_of, load_ts)
@@ -569,6 +610,36 @@ def incremental_refresh(
     return _layer_counts(spark, rows)
 
 
+def last_loaded_file(audit: DataFrame, source: str = "sales_details") -> str | None:
+    """The file of a landing audit that was loaded last, then has the greatest name."""
+    loaded = audit.where((F.col("source") == source) & (F.col("status") == landing.LOADED))
+    return loaded.agg(F.max(F.struct("arrived_at", "file_name"))["file_name"]).first()[0]
+
+
+def withdraw_landing_file(
+    spark: SparkSession, layout: Layout, file_name: str, as_of: dt.date = AS_OF, load_ts: dt.datetime = LOAD_TS
+) -> DataFrame:
+    """Take back a landing file, so that every layer is as if it had never arrived; returns bronze sales.
+
+    Bronze applies its update logs when it is read, so leaving out the file's
+    rows brings back what they had replaced.  Later refreshes skip the file.
+    Withdrawing a file again, or one that was never loaded, changes no table.
+    """
+    slot = f"{layout.table_dir('ops', WITHDRAWN)}/file={uuid.uuid5(uuid.NAMESPACE_URL, file_name).hex}"
+    landed = landed_files(spark, layout)
+    known = landed is not None and landed.where(F.col("file_name") == file_name).count() > 0
+    decision = spark.createDataFrame([(file_name,)], "file_name string")
+    write_once(decision, slot)
+    done = [path for _, path in completed_slots(spark, layout.table_dir("ops", WITHDRAWALS), "run=")]
+    if known and not (done and spark.read.parquet(*done).where(F.col("file_name") == file_name).count()):
+        silver = completed_slots(spark, layout.table_dir("silver", TABLES[0]), "run=")
+        run_id = _next_run_id([*_finished_runs(spark, layout), *(name.split("=", 1)[1] for name, _ in silver)], load_ts)
+        _rebuild(spark, layout, run_id, as_of, load_ts)
+        # Written last: a withdrawal that was stopped before is taken up again.
+        write_once(decision, layout.version_dir("ops", WITHDRAWALS, run_id))
+    return merged_bronze(spark, layout)["crm_sales_details"]
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the row counts of published objects.
 

@@ -1,3 +1,4 @@
+import collections
 import datetime as dt
 
 import pytest
@@ -10,16 +11,66 @@ from quarry.schemas import BRONZE, TABLES
 from quarry.sources import delimited
 
 
-def test_landing_rows_reach_bronze_after_a_load_with_the_same_timestamp(spark, data_root, tmp_path, monkeypatch):
+@pytest.fixture
+def only_bronze(spark, monkeypatch):
+    """Leaves out silver and gold, which are built from bronze as in any load."""
+    monkeypatch.setattr(warehouse, "load_silver", lambda *a: spark.createDataFrame([], "table_name string, rows_loaded long"))
+    monkeypatch.setattr(warehouse, "_published_star", lambda *a: None)
+    monkeypatch.setattr(warehouse, "build_gold", lambda *a: spark.createDataFrame([], "object_name string, row_count long"))
+
+
+def reload_bronze(spark, folder, layout):
+    """What a finished full refresh leaves in bronze."""
+    run_id = warehouse.refresh_run_id(spark, layout, config.LOAD_TS)
+    for table in TABLES:
+        warehouse.publish(spark.read.parquet(f"{folder}/{table}.parquet"), layout, "bronze", table, run_id, register=False)
+    warehouse.write_once(spark.createDataFrame([("bronze",)], "layer string"), layout.version_dir("ops", warehouse.REFRESHES, run_id))
+
+
+def as_rows(frame):
+    return collections.Counter(tuple(r) for r in frame.select(*[f.name for f in BRONZE["crm_sales_details"].fields]).collect())
+
+
+def test_landing_rows_stay_after_every_refresh(spark, data_root, tmp_path, only_bronze):
+    folder = data_root / "sf0.001"
+    layout = warehouse.Layout(str(tmp_path / "warehouse"))
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    merged = as_rows(landing.merge_landing_sales(spark.read.parquet(f"{folder}/crm_sales_details.parquet"), lines))
+    for _ in range(2):
+        reload_bronze(spark, folder, layout)
+        for _ in range(2):
+            warehouse.incremental_refresh(spark, layout, lines)
+            assert as_rows(warehouse.merged_bronze(spark, layout)["crm_sales_details"]) == merged
+
+
+def test_withdrawn_file_leaves_no_trace(spark, data_root, tmp_path, only_bronze):
+    folder = data_root / "sf0.001"
+    layout = warehouse.Layout(str(tmp_path / "warehouse"))
+    base = spark.read.parquet(f"{folder}/crm_sales_details.parquet")
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    reload_bronze(spark, folder, layout)
+    warehouse.incremental_refresh(spark, layout, lines)
+    before = as_rows(warehouse.merged_bronze(spark, layout)["crm_sales_details"])
+    assert as_rows(warehouse.withdraw_landing_file(spark, layout, "sales_details_19990101_n01.csv")) == before
+    name = warehouse.last_loaded_file(landing.landing_file_audit(lines))
+    without = as_rows(landing.merge_landing_sales(base, lines.where(F.col("file_name") != name)))
+    assert without != before
+    for _ in range(2):
+        assert as_rows(warehouse.withdraw_landing_file(spark, layout, name)) == without
+    runs = warehouse._finished_runs(spark, layout)
+    assert len(runs) == len(set(runs)) == 3
+    for again in (lambda: None, lambda: reload_bronze(spark, folder, layout)):
+        again()
+        warehouse.incremental_refresh(spark, layout, lines)
+        assert as_rows(warehouse.merged_bronze(spark, layout)["crm_sales_details"]) == without
+
+
+def test_landing_rows_reach_bronze_after_a_load_with_the_same_timestamp(spark, data_root, tmp_path, only_bronze):
     folder = data_root / "sf0.001"
     layout = warehouse.Layout(str(tmp_path / "warehouse"))
     for table in TABLES:
         frame = spark.read.parquet(f"{folder}/{table}.parquet")
         warehouse.publish(frame, layout, "bronze", table, warehouse.run_id_for(config.LOAD_TS), register=False)
-    # Only bronze matters here.
-    monkeypatch.setattr(warehouse, "load_silver", lambda *a: spark.createDataFrame([], "table_name string, rows_loaded long"))
-    monkeypatch.setattr(warehouse, "_published_star", lambda *a: None)
-    monkeypatch.setattr(warehouse, "build_gold", lambda *a: spark.createDataFrame([], "object_name string, row_count long"))
 
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
     day = lines.agg(F.expr("percentile_approx(date(arrived_at), 0.5)")).first()[0]
