@@ -15,6 +15,7 @@ import base64
 import datetime
 import gzip
 import hashlib
+import io
 import json
 import uuid
 from collections.abc import Iterator
@@ -29,7 +30,7 @@ from pyspark.sql.datasource import (
 
 SCHEMA = (
     "record_id string, record_type string, target_uri string, date string, refers_to string, "
-    "payload_digest string, payload_bytes long, payload binary"
+    "payload_digest string, payload_bytes long, payload binary, intact boolean"
 )
 HEADERS = {
     "record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
@@ -65,7 +66,11 @@ class WarcDataSource(DataSource):
 
 
 class WarcReader(DataSourceReader):
-    """payload: ``read`` returns payloads, ``check`` only compares them with their digests, ``skip`` passes over them."""
+    """payload: ``read`` returns payloads, ``check`` only compares them with their digests, ``skip`` passes over them.
+
+    ``intact`` says whether a payload that was read has its digest.  It is null
+    where there is none to compare, or one of an algorithm that is not known.
+    """
 
     def __init__(self, path: str, payload: str):
         self.path, self.payload = path, payload
@@ -91,7 +96,7 @@ class WarcReader(DataSourceReader):
         schema, rows, size = _arrow_schema(), [], 0
         for row in self._records(partition.value) if partition.value else ():
             rows.append(row)
-            size += 500 + len(row["payload"] or b"")
+            size += 500 + len(row.get("payload") or b"")
             if size > BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, schema)
                 rows, size = [], 0
@@ -99,7 +104,10 @@ class WarcReader(DataSourceReader):
 
     def _records(self, path: str) -> Iterator[dict]:
         system, _ = _open(self.path)
-        with system.open_input_file(path) as raw, gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw as file:
+        with (
+            system.open_input_file(path) as raw,
+            gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw) as file,
+        ):
             while line := file.readline():
                 if not line.strip():
                     continue
@@ -114,24 +122,35 @@ class WarcReader(DataSourceReader):
                 if any(row[column] not in values for column, values in self.wanted):
                     file.seek(length, 1)
                     continue
-                row["payload_bytes"], row["payload"] = self._payload(file, headers, row, length)
+                row |= self._payload(file, headers, row, length)
                 yield row
 
-    def _payload(self, file, headers: dict, row: dict, length: int) -> tuple[int, bytes | None]:
-        start, size = file.tell(), length
+    def _payload(self, file, headers: dict, row: dict, length: int) -> dict:
+        start, http = file.tell(), {}
         if headers.get("content-type", "").startswith("application/http"):
             file.readline()
             http = _headers(file)
-            # A revisit keeps the header of the response it leaves out, and so the payload's length.
-            size = int(http.get("content-length", length - (file.tell() - start)))
         rest = length - (file.tell() - start)
-        if self.payload == "skip" or row["record_type"] == "revisit":
+        if row["record_type"] == "revisit":
             file.seek(rest, 1)
-            return size, None
+            # A revisit keeps the header of the response it leaves out, and so the payload's length.
+            return {"payload_bytes": int(http.get("content-length", rest))}
+        if self.payload == "skip":
+            file.seek(rest, 1)
+            return {"payload_bytes": rest}
         payload = file.read(rest)
-        if row["payload_digest"] and row["payload_digest"] != payload_digest(payload):
-            raise ValueError(f"the payload of {row['record_id']} does not match its digest")
-        return size, payload if self.payload == "read" else None
+        found = {"payload_bytes": rest, "intact": _has_digest(payload, row["payload_digest"])}
+        return found | {"payload": payload} if self.payload == "read" else found
+
+
+def _has_digest(payload: bytes, digest: str | None) -> bool | None:
+    """Whether a digest, bare or behind the name of its algorithm, is the payload's; None if that can't be told."""
+    name, _, value = (digest or "").rpartition(":")
+    name = name.replace("-", "").lower() or "sha1"
+    if not value or name not in hashlib.algorithms_guaranteed or name.startswith("shake"):
+        return None
+    own = hashlib.new(name, payload).digest()
+    return value.lower() == own.hex() or value.upper().rstrip("=") == base64.b32encode(own).decode().rstrip("=")
 
 
 def _headers(file) -> dict[str, str]:
@@ -143,7 +162,7 @@ def _headers(file) -> dict[str, str]:
 
 
 def _arrow_schema() -> pa.Schema:
-    return pa.schema([(f.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[f.split()[1]]) for f in SCHEMA.split(", ")])
+    return pa.schema([(f.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}[f.split()[1]]) for f in SCHEMA.split(", ")])
 
 
 def payload_digest(payload: bytes) -> str:

@@ -54,3 +54,32 @@ def test_short_payloads_are_all_stored(spark, tmp_path):
     assert {r.record_type for r in spark.read.format("warc").load(f"{tmp_path}/a").collect()} == {"response"}
     warc.archive_pages(pages.limit(0), f"{tmp_path}/b")
     assert spark.read.format("warc").load(f"{tmp_path}/b").count() == 0
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Plain and compressed files, other digests, a damaged payload, and records without an HTTP header."""
+    import gzip
+    import hashlib
+
+    body = "<p>é</p>".encode()
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 9999\r\nTransfer-Encoding: chunked\r\n\r\n"
+
+    def record(number, digest, block=http + body, kind="response", content="application/http; msgtype=response"):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\nContent-Type: {content}\r\n"
+        head += f"WARC-Payload-Digest: {digest}\r\n" if digest else ""
+        return head.encode() + f"Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    records = [
+        record(1, f"sha256:{hashlib.sha256(body).hexdigest()}"), record(2, "sha1:" + warc.payload_digest(b"other")),
+        record(3, "crc99:1234"), record(4, None, b"software: x\r\n", "warcinfo", "application/warc-fields"),
+        record(5, "sha1:" + warc.payload_digest(body)),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
+    warc.register(spark)
+    rows = spark.read.format("warc").load(str(tmp_path)).collect()
+    expected = [(1, True, body), (2, False, body), (3, None, body), (4, None, b"software: x\r\n"), (5, True, body)]
+    assert sorted(((warc_id(r), r.intact, bytes(r.payload)) for r in rows), key=lambda e: e[0]) == sorted(expected * 2, key=lambda e: e[0])
+    assert all(r.payload_bytes == len(r.payload) for r in rows)
+    skipped = spark.read.format("warc").option("payload", "skip").load(str(tmp_path)).where("record_type = 'warcinfo'").collect()
+    assert [r.payload_bytes for r in skipped] == [13, 13]
