@@ -134,8 +134,12 @@ def _with_product(
 
 def product_year_performance(fact: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Each product name's yearly sales against its own average and its previous year."""
-    joined = _with_product(_dated(fact), products, ["product_name"], broadcast)
-    yearly = joined.groupBy(F.year("order_date").alias("order_year"), match_key("product_name").alias("__name")).agg(
+    # Lines are added up by key before the dimension is joined, so at most one row per product and year is.
+    by_key = _dated(fact).groupBy(F.year("order_date").alias("order_year"), "product_key").agg(
+        F.sum("sales_amount").alias("sales_amount")
+    )
+    joined = left_join_small(by_key, products.select("product_key", "product_name"), "product_key", broadcast, salt_hot_keys=False)
+    yearly = joined.groupBy("order_year", match_key("product_name").alias("__name")).agg(
         F.min("product_name").alias("product_name"), F.sum("sales_amount").alias("sales_by_year")
     )
     # One row per (name, year): partitioning by name keeps each product's years together.
@@ -206,7 +210,8 @@ def percent_label(part: Column, whole: Column) -> Column:
 
 def category_share(fact: DataFrame, products: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Each category's sales, the overall total and its share as a percentage label."""
-    joined = _with_product(fact, products, ["category"], broadcast)
+    by_key = fact.groupBy("product_key").agg(F.sum("sales_amount").alias("sales_amount"))
+    joined = left_join_small(by_key, products.select("product_key", "category"), "product_key", broadcast, salt_hot_keys=False)
     per_category = joined.groupBy(match_key("category").alias("__cat")).agg(
         F.min("category").alias("category"), F.sum("sales_amount").alias("total_sales_amount")
     )
