@@ -31,7 +31,7 @@ from quarry.llm.arrow_text import text_steps
 from quarry.session import run_folder
 
 # Text of one block; its different words and links stay in memory.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Words joined for one call of a tokenizer.
 WORDS_A_CALL = 500
 # What follows a space, up to the next space behind a character that is none.  A single last space stays with its word.
