@@ -93,5 +93,6 @@ def holdout_error(monthly: DataFrame, holdout: int = 12, value: str = "total_sal
     test = monthly.filter(F.col("month") > cutoff)
     predicted = forecast_from_model(monthly.sparkSession, fit_monthly_model(train, value), holdout)
     joined = test.join(predicted, test["month"] == predicted["forecast_month"])
-    error = F.abs(F.col("forecast_sales") - F.col(value)) / F.abs(F.col(value))
+    # A month without sales has no percentage.
+    error = F.abs(F.col("forecast_sales") - F.col(value)) / F.abs(F.nullif(F.col(value), F.lit(0)))
     return joined.agg(F.avg(error)).first()[0]
