@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import analytics, backlog, changes, landing, products, quality, reports
+from quarry.plans import analytics, backlog, changes, gold, landing, products, quality, reports
 from quarry.plans.star import Star
 from quarry.sources.tables import read_large_table
 
@@ -389,13 +389,26 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.build_gold(_star(spark, folder), _scratch_layout(spark, "gold"), warehouse.run_id_for(LOAD_TS))
 
 
-def flat_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide sales table, published into a new warehouse folder."""
+def _published(df: DataFrame, table: str) -> DataFrame:
     from quarry.config import LOAD_TS
     from quarry.plans import warehouse
 
-    layout = _scratch_layout(spark, "flat-sales")
-    return warehouse.publish_flat_sales(_star(spark, folder), layout, warehouse.run_id_for(LOAD_TS))
+    return warehouse.publish_gold(df, _scratch_layout(df.sparkSession, table), table, warehouse.run_id_for(LOAD_TS))
+
+
+def flat_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales table, published into a new warehouse folder."""
+    star = _star(spark, folder)
+    fits = star.customers_fit_broadcast, star.products_fit_broadcast
+    return _published(gold.flat_sales(star.fact_sales, star.dim_customers, star.dim_products, *fits), "flat_sales")
+
+
+def report_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly sales report with subtotals, published into a new warehouse folder."""
+    star = _star(spark, folder)
+    fits = star.customers_fit_broadcast, star.products_fit_broadcast
+    report = reports.report_sales_monthly(star.fact_sales, star.dim_customers, star.dim_products, *fits)
+    return _published(report, "report_sales_monthly").orderBy("order_month", "level", "country", "category")
 
 
 # Planning -------------------------------------------------------------------

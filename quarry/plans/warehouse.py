@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.config import AS_OF, LOAD_TS, MAX_BAD_LINES, MAX_REJECTED_ROWS
-from quarry.plans import gold, landing, quality, reports
+from quarry.plans import landing, quality, reports
 from quarry.plans.star import Star
 from quarry.schemas import BRONZE, SILVER, TABLES
 from quarry.sources.delimited import parse_fields, split_fields
@@ -404,13 +404,10 @@ def build_gold(star: Star, layout: Layout, run_id: str) -> DataFrame:
     return audit.select(F.col("table_name").alias("object_name"), F.col("rows_loaded").alias("row_count"))
 
 
-def publish_flat_sales(star: Star, layout: Layout, run_id: str) -> DataFrame:
-    """Publish the wide sales table of the gold layer in place of its earlier version; returns it."""
-    flat = gold.flat_sales(
-        star.fact_sales, star.dim_customers, star.dim_products, star.customers_fit_broadcast, star.products_fit_broadcast
-    )
-    publish(flat, layout, "gold", "flat_sales", run_id)
-    return read_current(flat.sparkSession, layout, "gold", "flat_sales")
+def publish_gold(df: DataFrame, layout: Layout, table: str, run_id: str) -> DataFrame:
+    """Publish a further table of the gold layer in place of its earlier version; returns it as published."""
+    publish(df, layout, "gold", table, run_id)
+    return read_current(df.sparkSession, layout, "gold", table)
 
 
 def record_checks(counts: DataFrame, layout: Layout, run_id: str) -> None:
