@@ -1,10 +1,9 @@
 """Benchmark passages in training documents, found with spaced seeds.
 
 A seed is a fixed mask over consecutive words that ignores some positions, so
-that a passage is still found when words in it were replaced.  The two masks
-below hit every stretch of 13 aligned words with up to two replaced ones.  Seeds
-of the benchmark are joined with those of the documents, and the words around
-each hit are then compared one by one.
+that a passage is still found when words in it were replaced.  The hashes of
+the benchmark's seeds are joined with those of the documents, and the words
+around each hit are then compared one by one.
 """
 
 from __future__ import annotations
@@ -14,23 +13,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.arrow_text import text_steps, texts
+from quarry.session import reliable_checkpoint
 
-# Word positions that a seed compares.
-SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
+# A stretch is this long at least, or as long as its item; one word in five may be replaced.
 WINDOW_WORDS = 13
-SIMILARITY = 0.8
-# Shorter items are common phrases; items between this and a window must occur word for word.
+WORDS_PER_REPLACED = 5
+# Word positions that are compared in such a stretch: one of the two masks fits somewhere in
+# it, whichever two words were replaced.
+SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
+# Every stretch of 13 words around a hit begins at most 5 words before the mask.
+AROUND = np.arange(-5, WINDOW_WORDS)
+# Shorter items are common phrases: they are reported, but do not make a document a leak.
 LEAST_WORDS = 5
-# Benchmark words that tasks hold at a time; a larger benchmark is searched for in several passes.
-BLOCK_WORDS = 1_000_000
+
+# Bits of the summary of benchmark seeds that spares most document seeds the join.
+SUMMARY_BITS = 1 << 25
+# Benchmark seeds (200 bytes each) and leaking texts (16 bytes each) that are broadcast at most.
+BROADCAST_SEEDS = 200_000
+BROADCAST_TEXTS = 1_000_000
 
 # ASCII other than letters and digits separates words.
 BLANKED = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
-FACTORS = (np.arange(64, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -38,142 +47,187 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(BLANKED).split()
 
 
-class BenchmarkIndex:
-    """Seeds of benchmark items, given as (item_id, words)."""
-
-    def __init__(self, items: list[tuple[object, list[bytes]]]):
-        self.items = [(i, w) for i, w in items if len(w) >= LEAST_WORDS]
-        self.ids = {w: n for n, w in enumerate(dict.fromkeys(w for _, ws in self.items for w in ws), 1)}
-        self.codes = [np.array([self.ids[w] for w in ws], np.int32) for _, ws in self.items]
-        found: dict[tuple[int, ...], list[tuple[np.ndarray, ...]]] = {}
-        for item, codes in enumerate(self.codes):
-            for mask in SEEDS if len(codes) >= WINDOW_WORDS else (tuple(range(len(codes))),):
-                at, hashes = _seeds(codes, mask)
-                found.setdefault(mask, []).append((hashes, np.full(len(at), item, np.int32), at))
-        self.seeds = {}
-        for mask, parts in found.items():
-            hashes, item, at = map(np.concatenate, zip(*parts))
-            order = np.argsort(hashes, kind="stable")
-            self.seeds[mask] = (hashes[order], item[order], at[order])
-
-    def find(self, documents: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """(document, item, first word, words, equal words) of each stretch that a document shares with an item."""
-        gap = np.zeros(max((m[-1] for m in self.seeds), default=0) + 1, np.int32)
-        coded, starts, end = [], [], 0
-        for text in documents:
-            words = words_of(text)
-            codes = np.fromiter(map(self.ids.get, words, itertools.repeat(0)), np.int32, len(words))
-            starts.append(end)
-            coded += (codes, gap)
-            end += len(codes) + len(gap)
-        if not documents:
-            return
-        codes, starts = np.concatenate(coded), np.array(starts)
-        places = [np.empty((0, 3), np.int64)]
-        for mask, (hashes, items, at) in self.seeds.items():
-            here, own = _seeds(codes, mask)
-            first, last = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
-            hits = np.flatnonzero(last > first)
-            times = (last - first)[hits]
-            entry = np.repeat(first[hits] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            here = np.repeat(here[hits], times)
-            document = np.searchsorted(starts, here, "right") - 1
-            places.append(np.stack([document, items[entry], here - at[entry]], axis=1))
-        ends = np.append(starts[1:], end) - len(gap)
-        for document, item, begin in np.unique(np.concatenate(places), axis=0).tolist():
-            wanted = self.codes[item]
-            low, high = max(begin, int(starts[document])), min(begin + len(wanted), int(ends[document]))
-            equal = codes[low:high] == wanted[low - begin : high - begin]
-            for first, last in _stretches(equal, min(WINDOW_WORDS, len(wanted))):
-                yield document, item, low - int(starts[document]) + first, last - first, int(equal[first:last].sum())
-
-
-def _seeds(codes: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions where every compared word is known to the benchmark, and the hashes of those words."""
-    n = len(codes) - mask[-1]
-    if n <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    known = codes > 0
-    at = np.flatnonzero(np.logical_and.reduce([known[o : o + n] for o in mask]))
-    hashes = np.zeros(len(at), np.uint64)
-    for k, offset in enumerate(mask):
-        hashes = (hashes ^ codes[at + offset].astype(np.uint64)) * FACTORS[k + 1]
+def masks_of(window: int) -> tuple[tuple[int, ...], ...]:
+    """Masks for stretches of so many words, one of which misses all words that may be replaced.
+
+    The words of a short item are dealt into two groups more than may be
+    replaced, and each mask leaves out as many groups as may be.
+    """
+    if window == WINDOW_WORDS:
+        return SEEDS
+    replaced = window // WORDS_PER_REPLACED
+    groups = replaced + 2
+    return tuple(
+        tuple(i for i in range(window) if i % groups not in left_out)
+        for left_out in itertools.combinations(range(min(groups, window)), replaced)
+    )
+
+
+def _seeds(codes: np.ndarray, window: int, mask: tuple[int, ...], gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions where the mask fits into one text, and the hashes of the words that it compares."""
+    n = max(len(codes) - mask[-1], 0)
+    at = np.flatnonzero((codes[mask[0] : mask[0] + n] != gap) & (codes[mask[-1] : mask[-1] + n] != gap))
+    hashes = np.full(len(at), xxhash.xxh3_64_intdigest(repr((window, mask))), np.uint64)
+    for offset in mask:
+        hashes = (hashes ^ codes[at + offset]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    return at, hashes
+    return at, hashes.view(np.int64)
+
+
+def _seed_rows(table: DataFrame, key: str, windows: list[int], summary: np.ndarray | None) -> DataFrame:
+    """Seeds of every text, with the words around them.
+
+    Without a summary, the texts are benchmark items and give the seeds for
+    their own length.  With one, they are documents and give all seeds that it
+    may contain.
+    """
+    gap = 0 if summary is None else 1
+    numbers = ("text_hash", "text_hash2", "n_words", "at", "window", "seed")
+    schema = T.StructType([
+        T.StructField(key, table.schema[key].dataType), *(T.StructField(n, T.LongType()) for n in numbers),
+        T.StructField("around", T.ArrayType(T.LongType())),
+    ])
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in text_steps(batches, "text"):
+            hashed = [list(map(xxhash.xxh3_64_intdigest, words_of(text))) for text in texts(step, "text")]
+            lengths = np.array([len(words) for words in hashed])
+            starts = np.cumsum(lengths + WINDOW_WORDS) - lengths
+            codes = np.full(int(starts[-1] + lengths[-1]) + WINDOW_WORDS, gap, np.uint64)
+            for start, words in zip(starts.tolist(), hashed):
+                codes[start : start + len(words)] = words
+            del hashed
+            for window in windows:
+                for mask in masks_of(window):
+                    at, found = _seeds(codes, window, mask, gap)
+                    if summary is not None:
+                        bits = found & (SUMMARY_BITS - 1)
+                        kept = np.flatnonzero(summary[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
+                        at, found = at[kept], found[kept]
+                    # A mask that leaves out its first word may begin just before the text.
+                    text = np.searchsorted(starts, at + mask[0], "right") - 1
+                    if summary is None:
+                        kept = np.minimum(lengths[text], WINDOW_WORDS) == window
+                        at, found, text = at[kept], found[kept], text[kept]
+                    for part in np.split(np.arange(len(at)), range(50_000, len(at), 50_000)):
+                        if len(part):
+                            own, here = text[part], at[part]
+                            around = codes[here[:, None] + AROUND].view(np.int64)
+                            rows = step.select([key, "text_hash", "text_hash2"]).take(pa.array(own))
+                            ends = np.arange(len(part) + 1, dtype=np.int32) * len(AROUND)
+                            yield pa.RecordBatch.from_arrays(
+                                [
+                                    *rows.columns, pa.array(lengths[own]), pa.array(here - starts[own]),
+                                    pa.array(np.full(len(part), window)), pa.array(found[part]),
+                                    pa.ListArray.from_arrays(pa.array(ends), pa.array(around.ravel())),
+                                ],
+                                names=schema.names,
+                            )
+
+    return table.select(key, "text", *_text_hashes(F.col("text"))).mapInArrow(seeds, schema)
+
+
+def _text_hashes(text: Column) -> list[Column]:
+    return [F.xxhash64(text).alias("text_hash"), F.xxhash64(F.lit(1), text).alias("text_hash2")]
+
+
+def _summary(seeds: DataFrame) -> tuple[np.ndarray, list[int], int]:
+    """A bit for each seed's hash, of fixed size in all; the lengths of stretches; and the number of seeds."""
+    # Spark counts the bits and the parts of a bitmap from 1.
+    bit = F.col("seed").bitwiseAND(F.lit(SUMMARY_BITS - 1)) + 1
+    parts = seeds.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.collect_set("window").alias("windows"), F.count("*").alias("n")
+    ).collect()
+    summary = np.zeros(SUMMARY_BITS // 8, np.uint8)
+    for part in parts:
+        bits = np.frombuffer(part.bits, np.uint8)
+        begin = (part.part - 1) * len(bits)
+        summary[begin : begin + len(bits)] = bits
+    return summary, sorted({w for part in parts for w in part.windows}), sum(part.n for part in parts)
 
 
 def _stretches(equal: np.ndarray, window: int) -> list[tuple[int, int]]:
-    """Ranges covered by windows in which enough words are equal: all of them below the usual window."""
+    """Ranges covered by windows in which enough words are equal."""
     if len(equal) < window:
         return []
-    needed = SIMILARITY * window if window == WINDOW_WORDS else window
     sums = np.concatenate([[0], np.cumsum(equal)])
-    good = np.flatnonzero(sums[window:] - sums[:-window] >= needed)
+    good = np.flatnonzero(sums[window:] - sums[:-window] >= window - window // WORDS_PER_REPLACED)
     if not len(good):
         return []
     cuts = np.flatnonzero(np.diff(good) > window)
     return [(int(a), int(b) + window) for a, b in zip(good[np.append(0, cuts + 1)], good[np.append(cuts, -1)])]
 
 
-def _indexes(benchmark: DataFrame, block_words: int) -> Iterator[BenchmarkIndex]:
-    """The benchmark in blocks of bounded size, read one partition at a time."""
-    block, size = [], 0
-    for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
-        words = words_of(text or "")
-        if block and size + len(words) > block_words:
-            yield BenchmarkIndex(block)
-            block, size = [], 0
-        block.append((item_id, words))
-        size += len(words)
-    yield BenchmarkIndex(block)
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Stretches that documents share with items, with the hashes of the documents' texts."""
+    items = reliable_checkpoint(_seed_rows(benchmark, "item_id", list(range(1, WINDOW_WORDS + 1)), None))
+    summary, windows, n_seeds = _summary(items)
+    items = items.select(
+        "item_id", "seed", "window", F.struct("text_hash", "text_hash2").alias("item"), F.col("n_words").alias("item_words"),
+        F.col("at").alias("item_at"), F.col("around").alias("item_around"),
+    )
+    bits = F.aggregate(
+        F.zip_with("around", "item_around", lambda a, b: (a == b).cast("int")), F.lit(0), lambda all_bits, bit: all_bits * 2 + bit
+    )
+    aligned = (
+        _seed_rows(docs, "doc_id", windows, summary)
+        .join(F.broadcast(items) if n_seeds <= BROADCAST_SEEDS else items, ["seed", "window"])
+        .withColumn("equal", bits)
+        .where(F.bit_count("equal") >= F.col("window") - F.floor(F.col("window") / WORDS_PER_REPLACED))
+        .groupBy(
+            "doc_id", "text_hash", "text_hash2", "item_id", "item", "n_words", "item_words", "window",
+            (F.col("at") - F.col("item_at")).alias("begin"),
+        )
+        .agg(F.collect_set(F.struct("item_at", "equal")).alias("hits"))
+        .drop("item")
+    )
+    carried = ["doc_id", "text_hash", "text_hash2", "item_id"]
+    numbers = ("first_word", "n_words", "n_equal")
+    schema = T.StructType([*(aligned.schema[c] for c in carried), *(T.StructField(n, T.LongType()) for n in numbers)])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shifts = np.arange(len(AROUND))[::-1]
+        for batch in batches:
+            rows, found = [], []
+            columns = (batch.column(c).to_pylist() for c in ("n_words", "item_words", "window", "begin"))
+            for row, (n_words, item_words, window, begin) in enumerate(zip(*columns)):
+                hits = batch.column("hits")[row].values
+                at, bits = (hits.field(i).to_numpy() for i in (0, 1))
+                hit, place = np.nonzero(bits[:, None] >> shifts & 1)
+                equal = np.zeros(item_words, np.int64)
+                equal[at[hit] + AROUND[place]] = 1
+                low = max(-begin, 0)
+                equal = equal[low : max(n_words - begin, low)]
+                for first, last in _stretches(equal, window):
+                    rows.append(row)
+                    found.append((begin + low + first, last - first, int(equal[first:last].sum())))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.select(carried).take(pa.array(rows)).columns, *map(pa.array, zip(*found))], names=schema.names
+                )
+
+    return aligned.mapInArrow(compared, schema)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every stretch of a document that repeats a benchmark item.
 
     Takes ``doc_id`` and ``text``, and ``item_id`` and ``text``; other columns
     are ignored.  Returns doc_id, item_id, first_word (from 0), n_words and
-    n_equal.  A stretch has at least 13 words in the item's order, at most two
-    of any 13 replaced.  Items of 5 to 12 words must occur word for word, and
-    shorter ones, null and empty texts give nothing.  Repeated rows are each
-    reported.
+    n_equal.  A stretch has at least 13 words in the item's order, or all words
+    of a shorter item; at most one word in five is replaced, so two of any 13
+    and none of an item under 5 words.  Null and empty texts give nothing.
+    Rows with equal id and text count as one, in both tables.
     """
-    schema = T.StructType([
-        docs.schema["doc_id"], benchmark.schema["item_id"],
-        *(T.StructField(n, T.LongType()) for n in ("first_word", "n_words", "n_equal")),
-    ])
-
-    def searched(index: BenchmarkIndex) -> DataFrame:
-        def found(batches):
-            from pyspark.sql.pandas.types import to_arrow_schema
-
-            for step in text_steps(batches, "text"):
-                rows = [
-                    (step.column("doc_id")[document].as_py(), index.items[item][0], *numbers)
-                    for document, item, *numbers in index.find(texts(step, "text"))
-                ]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, f.type) for c, f in zip(zip(*rows), to_arrow_schema(schema))], names=schema.names
-                    )
-
-        return docs.select("doc_id", "text").mapInArrow(found, schema)
-
-    parts = [searched(index) for index in _indexes(benchmark, block_words)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.union(part)
-    return result
-
-
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The documents, with all their columns, that share no stretch with a benchmark item."""
-    for index in _indexes(benchmark, block_words):
-
-        def clean(batches, index=index):
-            for step in text_steps(batches, "text"):
-                leaking = {document for document, *_ in index.find(texts(step, "text"))}
-                yield step.filter(pa.array([i not in leaking for i in range(step.num_rows)]))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+    return _leaks(docs, benchmark).select("doc_id", "item_id", "first_word", "n_words", "n_equal")
+
+
+def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, with all their columns, that share no stretch of 5 words or more with a benchmark item."""
+    leaking = reliable_checkpoint(
+        _leaks(docs, benchmark).where(F.col("n_words") >= LEAST_WORDS)
+        .select(F.col("text_hash").alias("leak"), F.col("text_hash2").alias("leak2")).distinct()
+    )
+    leaking = F.broadcast(leaking) if leaking.count() <= BROADCAST_TEXTS else leaking
+    text_hash, text_hash2 = _text_hashes(docs["text"])
+    return docs.join(leaking, (text_hash == leaking["leak"]) & (text_hash2 == leaking["leak2"]), "left_anti")
