@@ -30,8 +30,8 @@ LEAST_LIFT = 5.0
 # ... and by so much evidence: occurrences times the log of that ratio to what was expected.
 LEAST_EVIDENCE = 20.0
 THRESHOLD = 0.5
-# UTF-8 bytes of a word that are compared.
-STEM_BYTES = 6
+# Characters that make the stem of a word, in any script: endings are not compared.
+STEM_CHARACTERS = 6
 
 # Letters that a character may stand for.
 DISGUISES = {
@@ -122,10 +122,10 @@ def _keep(paths: dict, state: tuple[int, int], cost: float, text: str) -> None:
 
 
 def stems_of(text: str, restorer: Restorer) -> list[bytes]:
-    """Beginnings of a text's words as written, then of the restored ones."""
+    """Stems of a text's words as written, then of the restored ones."""
     lower = text.lower()
     words = lower.encode().translate(LETTERS).split() + [w.encode() for w in restorer.restored(lower)]
-    return [w[:STEM_BYTES] for w in words]
+    return [w[:STEM_CHARACTERS] if w.isascii() else w.decode()[:STEM_CHARACTERS].encode() for w in words]
 
 
 @dataclasses.dataclass(frozen=True)

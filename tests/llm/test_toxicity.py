@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import numpy as np
@@ -42,6 +43,42 @@ def test_disguised_words_count_like_plain_ones(trained):
     assert model.score(plain) > 0.5 > model.score("they like the house and the river")
 
 
+def readings_of(word, cost):
+    """All readings of a word, each with its least cost."""
+    choices = []
+    for before, sign in zip(" " + word, word):
+        letters = toxicity.DISGUISES.get(sign, sign if sign.isalpha() else "")
+        options = [(toxicity.DISGUISE_COST * (sign in toxicity.DISGUISES), letter) for letter in letters]
+        if sign == before:
+            options.append((toxicity.REPEAT_COST, ""))
+        elif not letters:
+            options.append((0.0, ""))
+        elif sign in toxicity.DISGUISES:
+            options.append((toxicity.DROP_COST, ""))
+        choices.append(options)
+    readings = {}
+    for path in itertools.product(*choices):
+        text = "".join(letter for _, letter in path)
+        codes = [0, 0, *(ord(c) - 96 for c in text), 0]
+        total = sum(c for c, _ in path) + sum(cost[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+        readings[text] = min(total, readings.get(text, total))
+    return readings
+
+
+def test_disguised_words_are_read_at_least_cost(trained):
+    _, model = trained
+    rng = random.Random(5)
+    for _ in range(300):
+        word = "".join(rng.choice("aaeilost013457@$!|..") for _ in range(rng.randrange(1, 8)))
+        readings = readings_of(word, model.restorer.cost)
+        assert readings[model.restorer.read(word)] == pytest.approx(min(readings.values())), word
+
+
+def test_stems_have_six_characters_in_any_script(trained):
+    _, model = trained
+    assert toxicity.stems_of("Набережная rivers riverside", model.restorer) == ["набере".encode(), b"rivers", b"rivers"]
+
+
 def test_odd_rows_and_filter(spark, trained):
     _, model = trained
     texts = [None, "", "\n", "777 !!! @@@", "a" * 300_000, "1" * 5_000 + "a", "scoundrel " * 50, "scoundrel " * 50]
