@@ -1,7 +1,7 @@
 """Quality rules for documents: repetition, length, and distance from ordinary text.
 
 Ordinary text of a language is known by its mix of characters and of common
-short words, counted over all documents of that language.  A document whose own
+words, counted over all documents of that language.  A document whose own
 mixes are far from those of every language, by Jensen-Shannon distance, is not
 prose.
 """
@@ -26,9 +26,8 @@ MOST_REPEATED_PERCENT = 30
 LEAST_WORDS_FOR_MIX = 50
 MOST_CHARACTER_DISTANCE = 0.3
 MOST_WORD_DISTANCE = 0.45
-# Common words of a language: so many of the most frequent ones of at most so many bytes.
+# So many of a language's most frequent words, of any length, are told apart; all others are counted together.
 COMMON_WORDS = 40
-COMMON_WORD_BYTES = 4
 
 SYMBOLS = "#*$%&|<>"
 WHITE = " \t\n\x0b\x0c\r"
@@ -102,9 +101,8 @@ def language_references(docs: DataFrame) -> list[Reference]:
             for lang, text in zip(step.column("lang").to_pylist(), texts(step, "text")):
                 data = text.encode()
                 words = data.lower().split()
-                short = [w for w in words if len(w) <= COMMON_WORD_BYTES]
-                found.update((lang, b"word", w) for w in short)
-                found[lang, b"rest", b""] += len(words) - len(short)
+                found.update((lang, b"word", w) for w in words)
+                found[lang, b"all words", b""] += len(words)
                 for kind, n in enumerate(character_mix(data).tolist()):
                     found[lang, b"class", bytes([kind])] += n
             if len(found) > 200_000:
@@ -116,18 +114,17 @@ def language_references(docs: DataFrame) -> list[Reference]:
         counted, "lang string, kind binary, item binary, n long"
     ).groupBy("lang", "kind", "item").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
-    total = F.sum("n").over(Window.partitionBy("lang", "kind"))
-    ranked = counts.withColumn("total", total).withColumn("rank", F.row_number().over(order))
+    ranked = counts.withColumn("rank", F.row_number().over(order))
     by_lang = collections.defaultdict(lambda: ([], np.zeros(7), [0]))
     for r in ranked.where(f"rank <= {COMMON_WORDS}").orderBy("lang", "kind", "rank").collect():
         words, characters, rest = by_lang[r.lang]
         if r.kind == b"class":
             characters[r.item[0]] = r.n
-        elif r.kind == b"rest":
+        elif r.kind == b"all words":
             rest[0] += r.n
         else:
             words.append((bytes(r.item), r.n))
-            rest[0] += (r.total if r.rank == 1 else 0) - r.n
+            rest[0] -= r.n
     return [
         Reference(characters, {w: i for i, (w, _) in enumerate(words)}, np.array([*(n for _, n in words), rest[0]], float))
         for words, characters, rest in by_lang.values()

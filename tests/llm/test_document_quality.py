@@ -31,6 +31,15 @@ def test_measures_equal_brute_force_and_prose_is_kept(spark):
         assert r.kept == (not r.base_failed and r.doc_id < len(texts))
 
 
+def test_common_words_of_any_length_are_counted_and_the_rest_together(spark):
+    # Made-up text whose most frequent words are longer than a few bytes.
+    text = "который " * 50 + "therefore " * 40 + " ".join(f"{w} {w}" for w in map("w{:03}".format, range(100)))
+    docs = spark.createDataFrame([(1, text, "ru"), (2, "который", "ru"), (3, None, "ru")], "doc_id long, text string, lang string")
+    reference, = quality.language_references(docs)
+    assert list(reference.words)[:3] == ["который".encode(), b"therefore", b"w000"] and len(reference.words) == quality.COMMON_WORDS
+    assert reference.counts.tolist() == [51, 40, *[2] * 38, 2 * 62]
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.judge_quality(docs, quality.language_references(docs)).count() == 0
