@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,12 +100,15 @@ def customer_repurchase_scores(fact: DataFrame, cutoff: dt.date = SCORE_CUTOFF,
         year = _history(lines.where(F.col("order_date") <= F.lit(cutoff)), opened, start, stop)
         training = year if training is None else training.unionByName(year)
     training = vector.transform(training).select("features", F.col("reordered").cast("double").alias("label")).persist()
-    customers = vector.transform(_history(lines, opened, cutoff, end))
+    customers = _history(lines, opened, cutoff, end)
     outcomes = training.agg(F.avg("label").alias("share"), F.count_distinct("label").alias("kinds")).first()
     if outcomes.kinds == 2:
         model = LogisticRegression(regParam=0.001, maxIter=50).fit(training)
-        score = vector_to_array("probability")[1]
-        customers = model.transform(customers)
+        # Written out, as the model itself holds on to its training data and cannot always be sent to tasks.
+        logit = F.lit(float(model.intercept))
+        for name, weight in zip(FEATURES, model.coefficients):
+            logit = logit + F.col(name) * float(weight)
+        score = 1 / (1 + F.exp(-logit))
     else:
         score = F.lit(0.5 if outcomes.share is None else float(outcomes.share))
     training.unpersist()

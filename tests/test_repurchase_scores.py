@@ -38,3 +38,17 @@ def test_without_history(spark):
     found = sorted(tuple(r) for r in customers.customer_repurchase_scores(fact).collect())
     assert found == [(1, 1, 0.5, True), (2, 0, 0.5, False)]
     assert customers.customer_repurchase_scores(fact.where("false")).count() == 0
+
+
+def made_up_history() -> list[tuple]:
+    """Customers who ordered each spring, every other one in autumn as well."""
+    days = [(c, dt.date(year, month, 1 + c)) for c in range(20) for year in range(2021, 2026) for month in ((4, 9) if c % 2 else (4,))]
+    return [(c, f"SO{i}", day, 10 * c) for i, (c, day) in enumerate(days)]
+
+
+def test_scores_send_no_model_to_tasks(spark, capsys):
+    fact = spark.createDataFrame(made_up_history(), "customer_key long, order_number string, order_date date, sales_amount int")
+    scores = customers.customer_repurchase_scores(fact)
+    scores.explain()
+    assert "UDF(" not in capsys.readouterr().out
+    assert all((r.repurchase_score > 0.5) == r.reordered == bool(r.customer_key % 2) for r in scores.collect())
