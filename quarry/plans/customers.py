@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_boundaries
 from quarry.functions.keys import match_key
 from quarry.functions.kpis import customer_segment
 from quarry.plans.gold import with_gold
+from quarry.session import reliable_checkpoint
 
 # Calendar months after the first order in which a customer may count as retained.
 RETENTION_MONTHS = (6, 12)
@@ -50,33 +51,47 @@ def customer_retention_by_segment(fact: DataFrame) -> DataFrame:
 FEATURES = ["pace", "spending", "recency", "recent_orders", "same_season"]
 
 
-def _history(lines: DataFrame, opened: dt.date, cutoff: dt.date, end: dt.date) -> DataFrame:
-    """Per customer with an order up to ``cutoff``: features from those orders, and whether one follows up to ``end``.
+def _order_days(lines: DataFrame) -> DataFrame:
+    """One row per customer and day with an order: the day's sales, and how many orders appear for the first time."""
+    placed = lines.select("customer_key", match_key("order_number").alias("order"), "order_date", "sales_amount")
+    # An order has few lines, so no task gets many of them, however much a customer buys.
+    placed = placed.repartition("customer_key", "order").groupBy("customer_key", "order", "order_date").agg(
+        F.sum("sales_amount").alias("sales")
+    )
+    first = F.min("order_date").over(Window.partitionBy("customer_key", "order"))
+    is_new = F.col("order").isNotNull() & (F.col("order_date") == first)
+    return placed.withColumn("is_new", is_new.cast("long")).groupBy("customer_key", "order_date").agg(
+        F.sum("sales").alias("sales"), F.sum("is_new").alias("orders")
+    )
+
+
+def _measures(cutoff: dt.date, end: dt.date, known: dt.date) -> F.Column:
+    """What a customer's days up to ``cutoff`` say, and whether one follows up to ``end``; none after ``known`` counts."""
+    day, at = F.col("order_date"), F.lit(cutoff)
+    past = day <= at
+    recent = past & (F.datediff(at, day) < (end - cutoff).days)
+    season = past & day.between(F.date_add(F.add_months(at, -12), 1), F.add_months(F.lit(end), -12))
+    return F.struct(
+        at.alias("cutoff"), F.max(F.when(past, day)).alias("last"),
+        F.sum(F.when(past, F.col("orders")).otherwise(0)).alias("total_orders"),
+        F.count(F.when(recent, 1)).alias("recent"), F.count(F.when(season, 1)).alias("season"),
+        F.sum(F.when(past, F.col("sales"))).alias("sales"),
+        F.max((day > at) & (day <= F.lit(min(end, known)))).alias("reordered"),
+    )
+
+
+def _with_features(history: DataFrame, opened: dt.date) -> DataFrame:
+    """Adds the features of each customer and cutoff.
 
     Orders and spending are taken per year since the business ``opened``, so that
     they mean the same in an early year as in a late one.  Features are
     logarithms, so that customers with very many orders don't outweigh the rest.
     """
-    day, at = F.col("order_date"), F.lit(cutoff)
-    past = day <= at
-    ahead = (end - cutoff).days
-
-    def days_ordered(condition) -> F.Column:
-        return F.count_distinct(F.when(past & condition, day))
-
-    recent = F.datediff(at, day) < ahead
-    season = day.between(F.date_add(F.add_months(at, -12), 1), F.add_months(F.lit(end), -12))
-    per_customer = lines.where(day <= F.lit(end)).groupBy("customer_key").agg(
-        F.max(F.when(past, day)).alias("last"),
-        F.count_distinct(F.when(past, match_key("order_number"))).alias("total_orders"),
-        days_ordered(recent).alias("recent"), days_ordered(season).alias("season"),
-        F.sum(F.when(past, F.col("sales_amount"))).alias("sales"), F.max(day > at).alias("reordered"),
-    ).where("last is not null")
-    years = max((cutoff - opened).days, 1) / 365
-    return per_customer.select(
-        "customer_key", "total_orders", "reordered", F.log(F.col("total_orders") / years + 0.1).alias("pace"),
+    years = F.greatest(F.datediff("cutoff", F.lit(opened)), F.lit(1)) / 365
+    return history.select(
+        "customer_key", "cutoff", "total_orders", "reordered", F.log(F.col("total_orders") / years + 0.1).alias("pace"),
         F.log1p(F.greatest(F.coalesce("sales", F.lit(0)), F.lit(0)) / years).alias("spending"),
-        F.log1p(F.datediff(at, "last")).alias("recency"), F.log1p("recent").alias("recent_orders"),
+        F.log1p(F.datediff("cutoff", "last")).alias("recency"), F.log1p("recent").alias("recent_orders"),
         F.log1p("season").alias("same_season"),
     )
 
@@ -88,19 +103,21 @@ def customer_repurchase_scores(fact: DataFrame, cutoff: dt.date = SCORE_CUTOFF,
     outcome was known by ``cutoff``; later lines change no score.  Without such
     history, or if it has only one outcome, every score is the share that
     ordered again in it (a half if there is none).
+
+    Lines are read once: they are reduced to days, and these to one row per
+    customer with what each cutoff needs, which is checkpointed.
     """
-    lines = fact.where("customer_key is not null and order_date is not null").select(
-        "customer_key", "order_number", "order_date", "sales_amount"
-    )
-    opened = lines.agg(F.min("order_date")).first()[0] or cutoff
+    lines = fact.where("customer_key is not null and order_date is not null")
+    spans = [(d.replace(year=d.year - y), e.replace(year=e.year - y)) for d, e in [(cutoff, end)] for y in TRAINING_YEARS]
+    per_customer = reliable_checkpoint(_order_days(lines).groupBy("customer_key").agg(
+        F.min("order_date").alias("first"),
+        F.array(_measures(cutoff, end, end), *[_measures(*span, cutoff) for span in spans]).alias("spans"),
+    ))
+    opened = per_customer.agg(F.min("first")).first()[0] or cutoff
+    history = _with_features(per_customer.select("customer_key", F.inline("spans")).where("last is not null"), opened)
+    customers, past = history.where(F.col("cutoff") == F.lit(cutoff)), history.where(F.col("cutoff") != F.lit(cutoff))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    training = None
-    for years in TRAINING_YEARS:
-        start, stop = (d.replace(year=d.year - years) for d in (cutoff, end))
-        year = _history(lines.where(F.col("order_date") <= F.lit(cutoff)), opened, start, stop)
-        training = year if training is None else training.unionByName(year)
-    training = vector.transform(training).select("features", F.col("reordered").cast("double").alias("label")).persist()
-    customers = _history(lines, opened, cutoff, end)
+    training = vector.transform(past).select("features", F.col("reordered").cast("double").alias("label")).persist()
     outcomes = training.agg(F.avg("label").alias("share"), F.count_distinct("label").alias("kinds")).first()
     if outcomes.kinds == 2:
         model = LogisticRegression(regParam=0.001, maxIter=50).fit(training)

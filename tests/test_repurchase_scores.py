@@ -52,3 +52,18 @@ def test_scores_send_no_model_to_tasks(spark, capsys):
     scores.explain()
     assert "UDF(" not in capsys.readouterr().out
     assert all((r.repurchase_score > 0.5) == r.reordered == bool(r.customer_key % 2) for r in scores.collect())
+
+
+def test_lines_are_read_once_and_orders_over_several_days_count_once(spark):
+    rows = made_up_history() + [(1, "A", dt.date(2025, 6, 1), 5), (1, "a ", dt.date(2025, 6, 2), 5), (1, None, dt.date(2025, 6, 3), 5)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = spark.sparkContext.parallelize(rows, 2).map(counted)
+    schema = "customer_key long, order_number string, order_date date, sales_amount int"
+    scores = customers.customer_repurchase_scores(spark.createDataFrame(lines, schema)).collect()
+    assert read.value == len(rows)
+    assert {r.total_orders for r in scores if r.customer_key == 1} == {10}
