@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from quarry.plans import analytics
+from quarry.plans import analytics, reports, warehouse
+from quarry.plans.star import Star
 
 
 def test_cohorts_need_no_join_of_lines(spark, capsys):
@@ -12,3 +13,15 @@ def test_cohorts_need_no_join_of_lines(spark, capsys):
     found.explain()
     assert "Join" not in capsys.readouterr().out
     assert sorted((r.months_since_first, r.active_customers, r.total_sales_amount) for r in found.collect()) == [(0, 1, 10), (0, 1, 20), (2, 1, 10)]
+
+
+def test_reports_read_the_written_fact(spark, data_root, tmp_path, monkeypatch):
+    facts = []
+    for name in ("report_customers", "report_products"):
+        report = getattr(reports, name)
+        monkeypatch.setattr(reports, name, lambda fact, *rest, report=report: facts.append(fact) or report(fact, *rest))
+    star = Star.from_folder(spark, str(data_root / "sf0.001"))
+    layout = warehouse.Layout(str(tmp_path), {"gold": "gold_written_once"})
+    warehouse.build_gold(star, layout, "20260101T000000")
+    assert len(facts) == 2 and all("/gold/fact_sales/" in f for fact in facts for f in fact.inputFiles())
+    assert all(fact.inputFiles() for fact in facts)
