@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from quarry.plans import analytics, reports, warehouse
+from quarry.plans import analytics, gold, reports, warehouse
 from quarry.plans.star import Star
 
 
@@ -15,6 +15,14 @@ def test_cohorts_need_no_join_of_lines(spark, capsys):
     assert sorted((r.months_since_first, r.active_customers, r.total_sales_amount) for r in found.collect()) == [(0, 1, 10), (0, 1, 20), (2, 1, 10)]
 
 
+def test_customer_attributes_come_with_the_lines(spark, data_root):
+    star = Star.from_folder(spark, str(data_root / "sf0.001"))
+    assert gold.with_attributes(star.wide_sales, star.dim_customers, "customer_key", ["country"]) is star.wide_sales
+    wide, joined = (gold.flat_sales(fact, star.dim_customers, star.dim_products) for fact in (star.wide_sales, star.fact_sales))
+    assert wide.columns == joined.columns
+    assert wide.exceptAll(joined).count() == joined.exceptAll(wide).count() == 0
+
+
 def test_reports_read_the_written_fact(spark, data_root, tmp_path, monkeypatch):
     facts = []
     for name in ("report_customers", "report_products"):
