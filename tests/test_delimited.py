@@ -70,3 +70,9 @@ def test_deliveries_and_rejection(spark):
     }
     reasons = sorted(r.reason for r in landing.quarantine_landing_lines(df).collect())
     assert reasons == ["field_count"] * 11 + ["file_rejected"]
+
+
+def test_filters_do_not_parse_lines_again(spark, capsys):
+    lines = spark.createDataFrame([], "file_name string, line_no long, line string, arrived_at timestamp_ntz")
+    landing.parsed_lines(lines, "sales_details").where("reason is null and sls_sales > 0").explain()
+    assert capsys.readouterr().out.count("split(") == 1
