@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from quarry.operators.joins import KEY_BITS, without_keys
 from quarry.plans import analytics, gold, reports, warehouse
 from quarry.plans.star import Star
 
@@ -33,3 +34,14 @@ def test_reports_read_the_written_fact(spark, data_root, tmp_path, monkeypatch):
     warehouse.build_gold(star, layout, "20260101T000000")
     assert len(facts) == 2 and all("/gold/fact_sales/" in f for fact in facts for f in fact.inputFiles())
     assert all(fact.inputFiles() for fact in facts)
+
+
+def test_rows_without_keys_when_keys_are_too_many_to_broadcast(spark):
+    rows = [(f"SO{i % 90}", None if i % 7 == 0 else f"P{i % 5}", i) for i in range(400)] + [(None, None, 1), (None, "P1", 2)]
+    lines = spark.createDataFrame(rows, "a string, b string, n int")
+    gone = {(f"SO{i}", "P1") for i in range(0, 90, 3)} | {("SO7", None), (None, None)}
+    keys = spark.createDataFrame(sorted(gone, key=str), "a string, b string")
+    expected = sorted((r for r in rows if r[:2] not in gone), key=str)
+    for max_rows, bits in ((1000, KEY_BITS), (1, KEY_BITS), (1, 64)):
+        found = without_keys(lines, keys, ["a", "b"], max_rows, bits)
+        assert sorted((tuple(r) for r in found.collect()), key=str) == expected
