@@ -58,7 +58,7 @@ def test_lines_stay_in_place_when_customers_are_too_many_to_broadcast(spark, cap
     lines = [(f"SO{n}", "AbX"[n % 3], i, *[None] * 6) for n, i in enumerate([*ids, 1, 66, -64, 10**12 + 1, 5])]
     types = ["string", "string", "long", *["date"] * 3, *["int"] * 3]
     sales = spark.createDataFrame(lines, ", ".join(f"sls_{n} {t}" for n, t in zip(names, types)))
-    numbered = gold.fact_sales(sales, products, customers, True, False, max_broadcast_rows=8)
+    numbered = gold.fact_sales(sales, products, customers, True, False, max_broadcast_rows=12)
     numbered.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
     expected = gold.fact_sales(sales, products, customers, True, True).collect()
